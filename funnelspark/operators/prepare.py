@@ -28,12 +28,14 @@ TS, TID = "touchpoint_timestamp", "touchpoint_id"
 # --------------------------------------------------------------------------------------------- touches
 
 def distinct_touches(touchpoints: DataFrame) -> DataFrame:
-    """One row per touchpoint_id (copies differ only in `ingested_at`), channel normalised.
+    """One row per touchpoint_id, channel normalised.
 
-    `ingested_at` keeps the earliest arrival of the touch.
+    Copies of a touch should differ only in `ingested_at`, which keeps the earliest arrival. When a copy
+    lacks a field another copy carries, the carried value wins: every column takes the smallest non-null
+    value over the copies, which is deterministic and combined map-side.
     """
     others = [c for c in touchpoints.columns if c not in (TID, "ingested_at")]
-    aggs = [F.first(c, ignorenulls=False).alias(c) for c in others]
+    aggs = [F.min(c).alias(c) for c in others]
     if "ingested_at" in touchpoints.columns:
         aggs.append(F.min("ingested_at").alias("ingested_at"))
     deduped = touchpoints.groupBy(TID).agg(*aggs)
