@@ -512,3 +512,13 @@ def export_reports(spark: SparkSession, path: str, as_of: _dt.date = AS_OF, outp
 
     output = output or session.scratch_folder(spark, "reports")
     return extracts.export_reports(_t(spark, path), output, as_of)
+
+
+def extract_profile(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Profile the eight extracts stored under `folder`; without one, export them first to a new folder."""
+    from funnelspark.sources import extracts
+
+    if folder is None:
+        folder = session.scratch_folder(spark, "extracts")
+        extracts.export_extracts(_t(spark, path), folder, strict=True)
+    return extracts.extract_profile(spark, folder)
