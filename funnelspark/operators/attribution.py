@@ -161,24 +161,35 @@ def fit_conversion_model(features: DataFrame, max_iter: int = 1000, tol: float =
     """Logistic regression of `converted` on the six unscaled features, or None with one label class.
 
     The objective is the summed log-loss plus 0.5 × ‖β‖² with a free intercept. MLlib minimises the
-    mean loss plus regParam/2 × ‖β‖², so regParam = 1/rows gives the same optimum; standardization is
-    off so the penalty applies to the coefficients as stated. Training is distributed (one aggregate
-    pass over the feature rows per iteration); only the seven coefficients return to the driver.
+    weighted mean loss plus regParam/2 × ‖β‖², so regParam = 1/rows gives the same optimum;
+    standardization is off so the penalty applies to the coefficients as stated.
+
+    Rows with equal features and label contribute identical loss terms, so training runs on the
+    distinct (features, label) combinations weighted by how many contacts share them. That table is
+    bounded by the feature ranges (touch counts × channel counts × four flags × label), not by the
+    number of contacts, and is cached for the optimiser's passes. Only the seven coefficients return to
+    the driver.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    stats = features.agg(F.count(F.lit(1)).alias("rows"), F.sum("converted").alias("positives")).first()
-    rows, positives = int(stats["rows"] or 0), int(stats["positives"] or 0)
-    if rows == 0 or positives in (0, rows):
-        return None
-    data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        features.select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
-                        F.col("converted").cast("double").alias("label")))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / rows,
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=tol)
-    model = lr.fit(data)
+    combos = (features.groupBy(*FEATURES, "converted").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+              .cache())
+    try:
+        stats = combos.agg(F.sum("weight").alias("rows"),
+                           F.sum(F.col("weight") * F.col("converted")).alias("positives")).first()
+        rows, positives = int(stats["rows"] or 0), int(stats["positives"] or 0)
+        if rows == 0 or positives in (0, rows):
+            return None
+        data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
+            combos.select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
+                          F.col("converted").cast("double").alias("label"), "weight"))
+        lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                                regParam=1.0 / rows, elasticNetParam=0.0, standardization=False,
+                                fitIntercept=True, maxIter=max_iter, tol=tol)
+        model = lr.fit(data)
+    finally:
+        combos.unpersist()
     coefs = {name: float(v) for name, v in zip(FEATURES, model.coefficients.toArray())}
     coefs["intercept"] = float(model.intercept)
     coefs["_positives"] = positives
