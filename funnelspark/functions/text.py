@@ -39,6 +39,24 @@ def channel(col: Column | str = "channel") -> Column:
     return canonical(col, settings.CHANNELS, "Unknown")
 
 
+def channel_code(col: Column | str = "channel") -> Column:
+    """Position of the canonical channel in `settings.CHANNELS`, or its length for 'Unknown'."""
+    col = F.col(col) if isinstance(col, str) else col
+    key = _match_key(col, True)
+    expr = None
+    for i, word in enumerate(settings.CHANNELS):
+        cond = key == F.lit(word.lower())
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return expr.otherwise(F.lit(len(settings.CHANNELS)))
+
+
+def channel_name(code: Column | str) -> Column:
+    """Inverse of `channel_code`."""
+    code = F.col(code) if isinstance(code, str) else code
+    names = F.array(*[F.lit(w) for w in (*settings.CHANNELS, "Unknown")])
+    return F.element_at(names, code + 1)
+
+
 def lead_source(col: Column | str = "lead_source") -> Column:
     """Canonical lead source, or 'Unknown' for null or unrecognised text."""
     return canonical(col, settings.LEAD_SOURCES, "Unknown")

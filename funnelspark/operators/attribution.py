@@ -262,21 +262,20 @@ def channel_comparison(contacts: DataFrame, opportunities: DataFrame, touchpoint
 def model_agreement_from(models: DataFrame) -> DataFrame:
     """Share of model pairs whose top-3 revenue channel sets are equal.
 
-    Works on the stacked model rows (a few rows per model): top 3 by revenue with a channel-name
-    tie-break, one sorted set per model, a self-join over ordered model pairs.
+    Models with the same top-3 set agree pairwise, so with k models sharing a set there are k(k−1)/2
+    agreeing pairs, and M models give M(M−1)/2 pairs in all: two small aggregates over the stacked model
+    rows instead of pairing models up.
     """
     w = Window.partitionBy("model").orderBy(F.col("attributed_revenue").desc(), F.col("channel"))
     tops = (models.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 3)
             .groupBy("model").agg(F.sort_array(F.collect_list("channel")).alias("top3")))
-    a, b = tops.alias("a"), tops.alias("b")
-    pairs = (a.join(b, F.col("a.model") < F.col("b.model"))
-             .agg(F.count(F.lit(1)).alias("pairs"),
-                  F.coalesce(F.sum((F.col("a.top3") == F.col("b.top3")).cast("long")), F.lit(0))
-                  .alias("pairs_equal")))
+    groups = tops.groupBy("top3").agg(F.count(F.lit(1)).alias("k"))
+    pairs = groups.agg(F.coalesce(F.sum(F.col("k") * (F.col("k") - 1) / 2), F.lit(0)).cast("long").alias("pairs_equal"),
+                       F.coalesce(F.sum("k"), F.lit(0)).alias("_m"))
+    pairs = pairs.withColumn("pairs", (F.col("_m") * (F.col("_m") - 1) / 2).cast("long"))
     score = F.when(F.col("pairs") == 0, F.lit(1.0)).otherwise(
         rounded(F.col("pairs_equal") / F.col("pairs"), 3))
-    return (pairs.select(score.alias("score"), F.col("pairs_equal").cast("long").alias("pairs_equal"),
-                         F.col("pairs").cast("long").alias("pairs"))
+    return (pairs.select(score.alias("score"), "pairs_equal", "pairs")
             .withColumn("level", F.when(F.col("score") >= 0.8, "high")
                         .when(F.col("score") >= 0.5, "moderate").otherwise("low")))
 

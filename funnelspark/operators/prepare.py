@@ -34,12 +34,14 @@ def distinct_touches(touchpoints: DataFrame) -> DataFrame:
     lacks a field another copy carries, the carried value wins: every column takes the smallest non-null
     value over the copies, which is deterministic and combined map-side.
     """
-    others = [c for c in touchpoints.columns if c not in (TID, "ingested_at")]
-    aggs = [F.min(c).alias(c) for c in others]
+    others = [c for c in touchpoints.columns if c not in (TID, "ingested_at", "channel")]
+    # The channel is carried as its small integer code, so the aggregate over the columns the
+    # attribution path reads (ids, timestamp, cost, channel) keeps fixed-width buffers and runs hash-based.
+    aggs = [F.min(c).alias(c) for c in others] + [F.min(text.channel_code("channel")).alias("channel")]
     if "ingested_at" in touchpoints.columns:
         aggs.append(F.min("ingested_at").alias("ingested_at"))
     deduped = touchpoints.groupBy(TID).agg(*aggs)
-    return deduped.withColumn("channel", text.channel("channel")).select(touchpoints.columns)
+    return deduped.withColumn("channel", text.channel_name("channel")).select(touchpoints.columns)
 
 
 def touch_key() -> Column:

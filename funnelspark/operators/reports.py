@@ -31,12 +31,14 @@ def daily_mqls(contacts: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
 
 def recent_mqls(contacts: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
     """MQLs in the eight days ending at the latest MQL date on or before as_of, and that count ÷ 7."""
-    c = contacts.filter(F.col("mql_date") <= F.lit(as_of))
-    latest = c.agg(F.max("mql_date").alias("_m"))
-    agg = c.crossJoin(F.broadcast(latest)).agg(
-        count_if(F.col("mql_date") >= F.date_sub(F.col("_m"), 7)).alias("recent_mqls"))
-    return agg.select(F.coalesce("recent_mqls", F.lit(0)).cast("long").alias("recent_mqls"),
-                      rounded(F.coalesce("recent_mqls", F.lit(0)) / F.lit(7.0), 1).alias("daily_avg"))
+    # MQLs per day first: a table bounded by the calendar, on which the latest day is a window maximum.
+    per_day = (contacts.filter(F.col("mql_date") <= F.lit(as_of))
+               .groupBy("mql_date").agg(F.count(F.lit(1)).alias("_n")))
+    latest = F.max("mql_date").over(Window.partitionBy())
+    agg = (per_day.withColumn("_m", latest)
+           .agg(F.sum(F.when(F.col("mql_date") >= F.date_sub(F.col("_m"), 7), F.col("_n"))).alias("_recent")))
+    recent = F.coalesce(F.col("_recent"), F.lit(0)).cast("long")
+    return agg.select(recent.alias("recent_mqls"), rounded(recent / F.lit(7.0), 1).alias("daily_avg"))
 
 
 def weekly_funnel(contacts: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
