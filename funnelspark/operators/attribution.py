@@ -157,41 +157,95 @@ def conversion_features(contacts: DataFrame, opportunities: DataFrame, touchpoin
             .select("contact_id", "touch_count", "distinct_channels", *FEATURES[2:], "converted"))
 
 
-def fit_conversion_model(features: DataFrame, max_iter: int = 1000, tol: float = 1e-12):
+def _double(v: float) -> str:
+    return f"{float(v)!r}D"
+
+
+def _penalised_loss_terms(combos: DataFrame, beta, intercept: float) -> dict:
+    """One grouped pass: log-loss, gradient and Hessian sums of the weighted rows at (beta, intercept).
+
+    The per-row terms (linear predictor, probability, residual, curvature, loss) are projected first
+    so the 36 sums only multiply columns; every partition reduces its rows to 36 numbers map-side and
+    only those reach the driver. The expressions are SQL text so a pass costs one plan, not hundreds
+    of column-building calls.
+    """
+    x = list(FEATURES)
+    eta = " + ".join([_double(intercept)] + [f"{_double(b)} * {c}" for b, c in zip(beta, x)])
+    rows = (combos.selectExpr(*x, "label", "weight", f"{eta} AS _eta")
+            .selectExpr(*x, "label", "weight", "_eta", "1.0D / (1.0D + exp(-_eta)) AS _p")
+            .selectExpr(*x,
+                        "weight * (greatest(_eta, 0.0D) + log1p(exp(-abs(_eta))) - label * _eta) AS _loss",
+                        "weight * (_p - label) AS _resid",
+                        "weight * _p * (1.0D - _p) AS _curv"))
+    sums = ["sum(_loss) AS loss", "sum(_resid) AS g_i", "sum(_curv) AS h_ii"]
+    sums += [f"sum(_resid * {c}) AS g_{j}" for j, c in enumerate(x)]
+    sums += [f"sum(_curv * {c}) AS h_i{j}" for j, c in enumerate(x)]
+    sums += [f"sum(_curv * {x[j]} * {x[k]}) AS h_{j}_{k}" for j in range(len(x)) for k in range(j, len(x))]
+    return rows.selectExpr(*sums).first().asDict()
+
+
+def fit_conversion_model(features: DataFrame, max_iter: int = 100, tol: float = 1e-10):
     """Logistic regression of `converted` on the six unscaled features, or None with one label class.
 
-    The objective is the summed log-loss plus 0.5 × ‖β‖² with a free intercept. MLlib minimises the
-    weighted mean loss plus regParam/2 × ‖β‖², so regParam = 1/rows gives the same optimum;
-    standardization is off so the penalty applies to the coefficients as stated.
+    Minimises the summed log-loss plus 0.5 × ‖β‖² with a free intercept — a strictly convex objective
+    with one optimum — by damped Newton steps. Each step is one aggregate over the training rows
+    returning the loss, gradient and Hessian (a 7 × 7 system solved on the driver); a step that raises
+    the loss is halved. Newton converges in about ten passes where a first-order solver needs dozens.
 
     Rows with equal features and label contribute identical loss terms, so training runs on the
     distinct (features, label) combinations weighted by how many contacts share them. That table is
     bounded by the feature ranges (touch counts × channel counts × four flags × label), not by the
-    number of contacts, and is cached for the optimiser's passes. Only the seven coefficients return to
-    the driver.
+    number of contacts, and is cached for the passes.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
+    import numpy as np
 
     combos = (features.groupBy(*FEATURES, "converted").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+              .select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
+                      F.col("converted").cast("double").alias("label"), "weight")
               .cache())
+    k = len(FEATURES)
+    theta = np.zeros(k + 1)          # six coefficients, then the intercept
+    penalty = np.eye(k + 1)
+    penalty[k, k] = 0.0
     try:
-        stats = combos.agg(F.sum("weight").alias("rows"),
-                           F.sum(F.col("weight") * F.col("converted")).alias("positives")).first()
-        rows, positives = int(stats["rows"] or 0), int(stats["positives"] or 0)
+        first = _penalised_loss_terms(combos, theta[:k], theta[k])
+        if first["h_ii"] is None:
+            return None
+        # At theta = 0 every probability is 1/2: the curvature sum is rows/4 and the intercept's
+        # gradient is rows/2 − positives.
+        rows = round(4.0 * first["h_ii"])
+        positives = round(rows / 2.0 - first["g_i"])
         if rows == 0 or positives in (0, rows):
             return None
-        data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-            combos.select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
-                          F.col("converted").cast("double").alias("label"), "weight"))
-        lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                regParam=1.0 / rows, elasticNetParam=0.0, standardization=False,
-                                fitIntercept=True, maxIter=max_iter, tol=tol)
-        model = lr.fit(data)
+        s, prev_theta, prev_obj, step = first, None, None, None
+        for _ in range(max_iter):
+            obj = s["loss"] + 0.5 * float(theta[:k] @ theta[:k])
+            if prev_obj is not None and obj > prev_obj + 1e-12 * abs(prev_obj):
+                step = step / 2.0        # overshoot: retreat halfway along the last step
+                theta = prev_theta - step
+                if np.max(np.abs(step)) < tol:
+                    theta = prev_theta
+                    break
+                s = _penalised_loss_terms(combos, theta[:k], theta[k])
+                continue
+            grad = np.array([s[f"g_{j}"] for j in range(k)] + [s["g_i"]]) + penalty @ theta
+            hess = np.zeros((k + 1, k + 1))
+            for j in range(k):
+                for m in range(j, k):
+                    hess[j, m] = hess[m, j] = s[f"h_{j}_{m}"]
+                hess[j, k] = hess[k, j] = s[f"h_i{j}"]
+            hess[k, k] = s["h_ii"]
+            hess += penalty
+            step = np.linalg.solve(hess, grad)
+            prev_theta, prev_obj = theta, obj
+            theta = theta - step
+            if np.max(np.abs(step)) < tol:
+                break
+            s = _penalised_loss_terms(combos, theta[:k], theta[k])
     finally:
         combos.unpersist()
-    coefs = {name: float(v) for name, v in zip(FEATURES, model.coefficients.toArray())}
-    coefs["intercept"] = float(model.intercept)
+    coefs = {name: float(v) for name, v in zip(FEATURES, theta[:k])}
+    coefs["intercept"] = float(theta[k])
     coefs["_positives"] = positives
     return coefs
 
