@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from funnelspark import settings
 from funnelspark.functions.numeric import ratio, rounded
@@ -265,6 +264,10 @@ def data_driven(contacts: DataFrame, opportunities: DataFrame, touchpoints: Data
     Paid_Search, Events, Webinar and Email score |coefficient| of their flag; every other channel of the
     won journeys shares what is left of 1. With fewer than ten converted contacts, one label class or a
     zero score total, the result is the time-decay credit under this model's label.
+
+    Channels are normalised to a fixed vocabulary, so the channels of won journeys are at most that
+    vocabulary's size. One job gathers them with the won totals; shares are then computed on that
+    small table, and the journeys are not read again when the result is consumed.
     """
     spark: SparkSession = contacts.sparkSession
     if coefficients is None:
@@ -277,23 +280,25 @@ def data_driven(contacts: DataFrame, opportunities: DataFrame, touchpoints: Data
 
     deals = prepare.won_deals(contacts, opportunities)
     touches = prepare.distinct_touches(touchpoints).select("contact_id", "channel")
-    channels = touches.join(deals.select("contact_id").distinct(), "contact_id", "left_semi") \
-        .select("channel").distinct()
-    named_df = spark.createDataFrame(list(named.items()), "channel string, _named double")
-    k = F.count(F.lit(1)).over(Window.partitionBy())
-    scored = (channels.join(F.broadcast(named_df), "channel", "left")
-              .withColumn("score", F.coalesce(
-                  F.col("_named"),
-                  F.greatest(F.lit(0.0), F.lit(1.0 - named_total)) / F.greatest(F.lit(1), k - 4))))
-    totals = deals.agg(F.sum("amount").alias("_rev"), F.count(F.lit(1)).alias("_deals"))
-    shares = scored.withColumn("share", F.col("score") / F.sum("score").over(Window.partitionBy()))
-    result = (shares.crossJoin(F.broadcast(totals))
-              .select("channel",
-                      rounded(F.col("share") * F.col("_rev"), 2).alias("attributed_revenue"),
-                      rounded(F.col("share") * F.col("_deals"), 0).cast("long").alias("conversions"),
-                      F.lit("data_driven").alias("model")))
-    score_total = scored.agg(F.sum("score")).first()[0] or 0.0
-    return result if score_total > 0 else fallback
+    channels = (touches.join(deals.select("contact_id").distinct(), "contact_id", "left_semi")
+                .groupBy("channel").agg(F.count(F.lit(1)).alias("_n")))
+    facts = (deals.agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"),
+                       F.count(F.lit(1)).alias("deals"))
+             .crossJoin(channels.agg(F.sort_array(F.collect_list("channel")).alias("channels")))
+             .first())
+    present = list(facts["channels"] or [])
+    k = len(present)
+    rest = max(0.0, 1.0 - named_total) / max(1, k - 4)
+    scores = [(ch, named.get(ch, rest)) for ch in present]
+    if sum(score for _, score in scores) <= 0:
+        return fallback
+    scored = spark.createDataFrame(scores, "channel string, score double")
+    share = F.col("score") / F.sum("score").over(Window.partitionBy())
+    return scored.select(
+        "channel",
+        rounded(share * F.lit(float(facts["revenue"])), 2).alias("attributed_revenue"),
+        rounded(share * F.lit(int(facts["deals"])), 0).cast("long").alias("conversions"),
+        F.lit("data_driven").alias("model"))
 
 
 def all_models(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame) -> DataFrame:
