@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelspark import settings
 from funnelspark.operators import cohorts, executive, funnel, reports, revenue, velocity
+from funnelspark.sources import concurrent
 
 
 class ExtractError(RuntimeError):
@@ -46,50 +47,80 @@ def extract_builders(tables, as_of: _dt.date = settings.DEFAULT_AS_OF) -> dict[s
 
 
 def export_extracts(tables, output: str, as_of: _dt.date = settings.DEFAULT_AS_OF,
-                    strict: bool = True) -> DataFrame:
+                    strict: bool = True, max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> DataFrame:
     """Write each extract to `output/<name>`; a failure does not stop the others.
 
-    Returns (extract, rows, status). With `strict`, raises `ExtractError` after trying all extracts
-    when any failed.
+    The extracts are independent, so up to `max_parallel` of them are written at once. Returns
+    (extract, rows, status). With `strict`, raises `ExtractError` after trying all extracts when any
+    failed.
     """
     spark: SparkSession = tables.spark
-    outcomes = []
-    for name, build in extract_builders(tables, as_of).items():
-        try:
-            rows = write_csv(build(), f"{output.rstrip('/')}/{name}")
-            outcomes.append((name, rows, "ok"))
-        except Exception:  # one failed extract must not stop the rest
-            outcomes.append((name, 0, "failed"))
+    base = output.rstrip("/")
+    tasks = {name: (lambda name=name, build=build: write_csv(build(), f"{base}/{name}"))
+             for name, build in extract_builders(tables, as_of).items()}
+    outcomes = [(name, 0, "failed") if isinstance(rows, BaseException) else (name, rows, "ok")
+                for name, rows in concurrent.run_all(tasks, max_parallel).items()]
     report = spark.createDataFrame(outcomes, "extract string, rows bigint, status string")
     if strict and any(s == "failed" for _, _, s in outcomes):
         raise ExtractError("some extracts failed", report)
     return report
 
 
+def report_writes(sections: dict, output: str, report: str) -> dict[str, Callable[[], tuple[str, str, int]]]:
+    """One write per (frame, keys) section as `output/report_<report>_<section>`.
+
+    Each returned callable writes one section and gives (report, section, rows).
+    """
+    base = output.rstrip("/")
+    return {f"{report}.{section}":
+            (lambda df=df, section=section: (report, section, write_csv(df, f"{base}/report_{report}_{section}")))
+            for section, (df, _keys) in sections.items()}
+
+
+def write_refresh_record(spark: SparkSession, output: str, report: str, refreshed_at: _dt.datetime) -> None:
+    """Record when `report` was refreshed, as `output/report_<report>_refresh`; written after its sections."""
+    (spark.createDataFrame([(report, refreshed_at)], "report string, refreshed_at timestamp_ntz")
+     .write.mode("overwrite").option("header", True).csv(f"{output.rstrip('/')}/report_{report}_refresh"))
+
+
+def _now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
 def write_report(sections: dict, output: str, report: str,
-                 refreshed_at: _dt.datetime | None = None) -> list[tuple[str, str, int]]:
-    """Write each (frame, keys) section as `output/report_<report>_<section>` and a refresh record."""
-    refreshed_at = refreshed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    written = []
-    spark = None
-    for section, (df, _keys) in sections.items():
-        spark = df.sparkSession
-        rows = write_csv(df, f"{output.rstrip('/')}/report_{report}_{section}")
-        written.append((report, section, rows))
-    if spark is not None:
-        (spark.createDataFrame([(report, refreshed_at)], "report string, refreshed_at timestamp_ntz")
-         .write.mode("overwrite").option("header", True).csv(f"{output.rstrip('/')}/report_{report}_refresh"))
-    return written
-
-
-def export_reports(tables, output: str, as_of: _dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
-    """Write every section of the daily, weekly and monthly reports; one row per written file."""
+                 refreshed_at: _dt.datetime | None = None,
+                 max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> list[tuple[str, str, int]]:
+    """Write each (frame, keys) section as `output/report_<report>_<section>`, then a refresh record.
+
+    The sections are independent and run up to `max_parallel` at once. Returns (report, section, rows)
+    for every section written.
+    """
+    done = list(concurrent.run_all_or_raise(report_writes(sections, output, report), max_parallel).values())
+    if sections:
+        spark = next(iter(sections.values()))[0].sparkSession
+        write_refresh_record(spark, output, report, refreshed_at or _now())
+    return done
+
+
+def export_reports(tables, output: str, as_of: _dt.date = settings.DEFAULT_AS_OF,
+                   max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> DataFrame:
+    """Write every section of the daily, weekly and monthly reports; one row per written file.
+
+    All sections of the three reports are independent writes and run up to `max_parallel` at once;
+    each report's refresh record is written once all sections are.
+    """
     c, o, t = tables.contacts, tables.opportunities, tables.touchpoints
-    written = []
-    written += write_report(reports.daily_report(c, o, as_of), output, "daily")
-    written += write_report(reports.weekly_report(c, o, t, tables.campaigns, as_of), output, "weekly")
-    written += write_report(reports.monthly_report(c, o, t), output, "monthly")
-    return tables.spark.createDataFrame(written, "report string, section string, rows bigint")
+    spark = tables.spark
+    writes = {}
+    writes.update(report_writes(reports.daily_report(c, o, as_of), output, "daily"))
+    writes.update(report_writes(reports.weekly_report(c, o, t, tables.campaigns, as_of), output, "weekly"))
+    writes.update(report_writes(reports.monthly_report(c, o, t), output, "monthly"))
+    written = list(concurrent.run_all_or_raise(writes, max_parallel).values())
+    refreshed_at = _now()
+    concurrent.run_all_or_raise(
+        {r: (lambda r=r: write_refresh_record(spark, output, r, refreshed_at))
+         for r in dict.fromkeys(report for report, _, _ in written)}, max_parallel)
+    return spark.createDataFrame(written, "report string, section string, rows bigint")
 
 
 EXTRACT_NAMES = ("funnel_summary", "attribution_by_channel", "attribution_by_campaign", "lead_velocity_trending",
@@ -97,15 +128,20 @@ EXTRACT_NAMES = ("funnel_summary", "attribution_by_channel", "attribution_by_cam
                  "segment_performance")
 
 
-def extract_profile(spark: SparkSession, folder: str, names=EXTRACT_NAMES) -> DataFrame:
+def extract_profile(spark: SparkSession, folder: str, names=EXTRACT_NAMES,
+                    max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> DataFrame:
     """Profile the extracts under `folder`: per numeric column, rows, columns, mean and max (whole units).
 
     Files are read as text; a column is numeric when every non-empty value parses as a number. Each
-    extract is profiled by one aggregate over its files.
+    extract is profiled by one aggregate over its files. Opening an extract reads its header line in
+    a small job, so the extracts are opened up to `max_parallel` at once.
     """
+    base = folder.rstrip("/")
+    opened = concurrent.run_all_or_raise(
+        {name: (lambda name=name: spark.read.option("header", True).csv(f"{base}/{name}")) for name in names},
+        max_parallel)
     parts = []
-    for name in names:
-        df = spark.read.option("header", True).csv(f"{folder.rstrip('/')}/{name}")
+    for name, df in opened.items():
         cols = df.columns
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, c in enumerate(cols):

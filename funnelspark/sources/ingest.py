@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.operators import prepare
+from funnelspark.sources import concurrent
 from funnelspark.sources.tables import read_table
 
 INGESTED = ("campaigns", "accounts", "contacts", "opportunities", "touchpoints")
@@ -32,39 +33,43 @@ def _write(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
-def ingest_conformed_tables(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write `output/conformed/<table>` and `output/quarantine/<table>`; report counts per table."""
+def ingest_conformed_tables(spark: SparkSession, source: str, output: str,
+                            max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> DataFrame:
+    """Write `output/conformed/<table>` and `output/quarantine/<table>`; report counts per table.
+
+    Runs in two phases of independent writes, each up to `max_parallel` at once: the dimensions and
+    the split contacts first, then deals and touches checked against the written contact ids.
+    """
     tables = {name: read_table(spark, source, name) for name in INGESTED}  # fails before any write
     out = output.rstrip("/")
-    report = []
-
-    for name in ("campaigns", "accounts"):
-        df = tables[name]
-        n = df.count()
-        report.append((name, n, _write(df, f"{out}/conformed/{name}"), 0))
-
     contacts = tables["contacts"]
     ok = milestones_in_order()
-    written = _write(contacts.filter(ok), f"{out}/conformed/contacts")
-    bad = _write(contacts.filter(~ok).withColumn("reason", F.lit("milestones out of order")),
-                 f"{out}/quarantine/contacts")
-    report.append(("contacts", contacts.count(), written, bad))
+    first = concurrent.run_all_or_raise({
+        **{f"read.{name}": (lambda df=tables[name]: df.count()) for name in INGESTED},
+        "campaigns": lambda: _write(tables["campaigns"], f"{out}/conformed/campaigns"),
+        "accounts": lambda: _write(tables["accounts"], f"{out}/conformed/accounts"),
+        "contacts": lambda: _write(contacts.filter(ok), f"{out}/conformed/contacts"),
+        "contacts.bad": lambda: _write(contacts.filter(~ok).withColumn("reason", F.lit("milestones out of order")),
+                                       f"{out}/quarantine/contacts"),
+    }, max_parallel)
     kept_ids = spark.read.parquet(f"{out}/conformed/contacts").select("contact_id")
 
     opps = tables["opportunities"]
     ids = kept_ids.withColumnRenamed("contact_id", "primary_contact_id")
-    written = _write(opps.join(ids, "primary_contact_id", "left_semi"), f"{out}/conformed/opportunities")
-    bad = _write(opps.join(ids, "primary_contact_id", "left_anti")
-                 .withColumn("reason", F.lit("primary contact not kept")), f"{out}/quarantine/opportunities")
-    report.append(("opportunities", opps.count(), written, bad))
-
-    touches = tables["touchpoints"]
-    distinct = prepare.distinct_touches(touches)
-    written = _write(distinct.join(kept_ids, "contact_id", "left_semi"), f"{out}/conformed/touchpoints")
-    bad = _write(distinct.join(kept_ids, "contact_id", "left_anti")
-                 .withColumn("reason", F.lit("contact not kept")), f"{out}/quarantine/touchpoints")
-    report.append(("touchpoints", touches.count(), written, bad))
-
+    distinct = prepare.distinct_touches(tables["touchpoints"])
+    second = concurrent.run_all_or_raise({
+        "opportunities": lambda: _write(opps.join(ids, "primary_contact_id", "left_semi"),
+                                        f"{out}/conformed/opportunities"),
+        "opportunities.bad": lambda: _write(opps.join(ids, "primary_contact_id", "left_anti")
+                                            .withColumn("reason", F.lit("primary contact not kept")),
+                                            f"{out}/quarantine/opportunities"),
+        "touchpoints": lambda: _write(distinct.join(kept_ids, "contact_id", "left_semi"),
+                                      f"{out}/conformed/touchpoints"),
+        "touchpoints.bad": lambda: _write(distinct.join(kept_ids, "contact_id", "left_anti")
+                                          .withColumn("reason", F.lit("contact not kept")),
+                                          f"{out}/quarantine/touchpoints"),
+    }, max_parallel)
+    done = {**first, **second}
+    report = [(name, done[f"read.{name}"], done[name], done.get(f"{name}.bad", 0)) for name in INGESTED]
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint, "
                                          "rows_quarantined bigint")
-
