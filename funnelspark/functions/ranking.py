@@ -31,3 +31,16 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Col
     return (local.join(offsets, [*group, "_slice"])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_slice", "_local", "_offset"))
+
+
+def top_k_ranked(df: DataFrame, k: int, rank_by: Column, tie_break: Sequence[Column],
+                 name: str = "rank") -> DataFrame:
+    """The first `k` rows by `rank_by` (descending) then `tie_break`, with `name` = rank() by `rank_by`.
+
+    A row's rank is one plus the number of rows strictly ahead of it, and every such row is itself
+    among the first k, so ranking the k rows alone gives the rank over the whole input. The top-k
+    is a distributed take-ordered; only k rows reach the single-partition window.
+    """
+    top = df.orderBy(rank_by.desc(), *tie_break).limit(k)
+    return (top.withColumn(name, F.rank().over(Window.orderBy(rank_by.desc())).cast("int"))
+            .orderBy(rank_by.desc(), *tie_break))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelspark import settings
 from funnelspark.functions import dates, text
 from funnelspark.functions.numeric import count_if, growth_pct, ratio, rounded
+from funnelspark.functions.ranking import top_k_ranked
 from funnelspark.operators import funnel, prepare
 
 
@@ -75,10 +76,8 @@ def top_industries(accounts: DataFrame, contacts: DataFrame, opportunities: Data
     ranked = agg.select(
         "industry", "contacts", "won_contacts", "opps", "won_revenue",
         ratio("won_revenue", "_n").alias("avg_deal"),
-        rounded(ratio("won_contacts", "opps"), 4).alias("win_rate"),
-        F.rank().over(Window.orderBy(F.col("won_revenue").desc())).cast("int").alias("revenue_rank"))
-    return (ranked.filter(F.col("revenue_rank") <= k)
-            .orderBy(F.col("won_revenue").desc(), F.col("industry").asc_nulls_last()).limit(k))
+        rounded(ratio("won_contacts", "opps"), 4).alias("win_rate"))
+    return top_k_ranked(ranked, k, F.col("won_revenue"), [F.col("industry").asc_nulls_last()], "revenue_rank")
 
 
 def product_performance(opportunities: DataFrame) -> DataFrame:

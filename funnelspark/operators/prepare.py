@@ -299,12 +299,13 @@ def account_revenue_tier(accounts: DataFrame) -> DataFrame:
 def enrich_touches(touchpoints: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Campaign name and channel for each touch, with UTM source, medium and campaign tags.
 
-    The campaign table is a fixed-size dimension (hundreds of rows), so it is broadcast.
+    The campaign table is a small dimension; the planner broadcasts it when its measured size is
+    under the broadcast threshold and keeps a shuffle join otherwise.
     """
     t = distinct_touches(touchpoints).select(TID, "campaign_id", "channel", "touchpoint_type")
     camp = campaigns.select("campaign_id", F.col("campaign_name").alias("_cname"),
                             F.col("channel").alias("_cchannel"), F.lit(True).alias("_matched"))
-    j = t.join(F.broadcast(camp), "campaign_id", "left")
+    j = t.join(camp, "campaign_id", "left")
     chan = F.when(F.col("_matched"), F.col("_cchannel")).otherwise(F.col("channel"))
     return j.select(
         TID,

@@ -2,7 +2,7 @@
 
 Campaign, content and monthly credit reuse the journey cells of `prepare.journey_cells` with a
 different dimension (campaign, content asset) or anchor day (close date). The campaign table is a
-fixed-size dimension of a few hundred rows and is broadcast.
+small dimension: the planner broadcasts it when its measured size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from funnelspark import settings
 from funnelspark.functions import dates
 from funnelspark.functions.numeric import ratio, rounded
+from funnelspark.functions.ranking import top_k_ranked
 from funnelspark.operators import attribution, prepare
 
 
@@ -67,7 +68,7 @@ def _campaign_credit(contacts, opportunities, touchpoints, campaigns) -> DataFra
         F.sum(F.col("amount") * F.col("w_signed")).alias("_rev"), F.sum("cost").alias("_cost"),
         F.count_distinct("contact_id").alias("contacts"))
     camp = campaigns.select("campaign_id", "campaign_name", "channel")
-    return agg.join(F.broadcast(camp), "campaign_id", "left")
+    return agg.join(camp, "campaign_id", "left")
 
 
 def _campaign_columns():
@@ -89,8 +90,7 @@ def top_campaigns(contacts: DataFrame, opportunities: DataFrame, touchpoints: Da
                   campaigns: DataFrame, k: int = 20) -> DataFrame:
     """The `k` campaigns with the most signed time-decay revenue, with their revenue rank."""
     c = _campaign_credit(contacts, opportunities, touchpoints, campaigns)
-    ranked = c.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.col("_rev").desc())).cast("int"))
-    return (ranked.orderBy(F.col("_rev").desc(), F.col("campaign_id")).limit(k)
+    return (top_k_ranked(c, k, F.col("_rev"), [F.col("campaign_id")], "revenue_rank")
             .select(*_campaign_columns(), "revenue_rank"))
 
 
@@ -119,7 +119,7 @@ def top_campaigns_linear(contacts: DataFrame, opportunities: DataFrame, touchpoi
     """The `k` campaign names with the most linear-credit revenue from won journeys."""
     cells = _campaign_cells(contacts, opportunities, touchpoints)
     names = campaigns.select("campaign_id", "campaign_name")
-    j = cells.join(F.broadcast(names), "campaign_id", "left")
+    j = cells.join(names, "campaign_id", "left")
     agg = j.groupBy("campaign_name").agg(F.sum(F.col("amount") * F.col("w_linear")).alias("_rev"),
                                          F.count_distinct("contact_id").alias("contacts"))
     return (agg.orderBy(F.col("_rev").desc(), F.col("campaign_name").asc_nulls_last()).limit(k)
