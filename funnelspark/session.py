@@ -26,6 +26,54 @@ RECOMMENDED_CONF = {
 }
 
 
+MIB = 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * MIB, shuffle_expansion: float = 2.0,
+                min_partitions: int = 8, max_partitions: int = 200_000) -> dict[str, str]:
+    """Scan and shuffle partition settings for `input_bytes` of stored (compressed) input.
+
+    Scan splits and the adaptive advisory shuffle partition are `partition_bytes`, a size that fits a
+    task's share of executor memory without spilling. The initial shuffle partition count allows for
+    shuffled rows being `shuffle_expansion` times larger than the compressed input; adaptive execution
+    then coalesces the partitions of stages that shuffle less (most of them, after partial aggregation),
+    and splits skewed ones.
+    """
+    wanted = int(input_bytes * shuffle_expansion // partition_bytes) + 1
+    partitions = max(min_partitions, min(max_partitions, wanted))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
+def stored_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under `paths`, from the file system's listing (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def size_for_tables(spark: SparkSession, tables_dir: str, names=("touchpoints", "contacts", "opportunities",
+                                                                  "accounts", "campaigns", "deal_updates"),
+                    **kwargs) -> dict[str, str]:
+    """Apply `sizing_conf` for the CRM tables under `tables_dir` to the running session; return it."""
+    from funnelspark.sources.tables import table_path
+
+    conf = sizing_conf(stored_bytes(spark, *[table_path(tables_dir, n) for n in names]), **kwargs)
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf
+
+
 def build_session(master: str = "local[*]", app: str = "funnelspark", **conf: str) -> SparkSession:
     """A session with `RECOMMENDED_CONF` plus `conf` (keys with '.' given as '__')."""
     builder = SparkSession.builder.master(master).appName(app)

@@ -64,3 +64,31 @@ def test_jobs_from_threads_share_one_session(spark):
     frames = {f"n{i}": (lambda i=i: spark.range(0, 1000 * (i + 1)).agg(F.sum("id")).first()[0]) for i in range(6)}
     out = concurrent.run_all_or_raise(frames, max_parallel=3)
     assert out == {f"n{i}": sum(range(1000 * (i + 1))) for i in range(6)}
+
+
+def test_sizing_grows_with_input_and_stays_bounded(spark, data_dir):
+    import os
+
+    from funnelspark import session
+
+    small = session.sizing_conf(10 * session.MIB)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    hundred_tb = session.sizing_conf(100 * 1024 ** 4)
+    assert int(hundred_tb["spark.sql.shuffle.partitions"]) == 200_000
+    ten_tb = session.sizing_conf(10 * 1024 ** 4)
+    assert int(ten_tb["spark.sql.shuffle.partitions"]) == 10 * 1024 ** 4 * 2 // (256 * session.MIB) + 1
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        base = os.path.join(data_dir, "sf0.01")
+        conf = session.size_for_tables(spark, base)
+        listed = sum(os.path.getsize(os.path.join(base, f"{n}.parquet"))
+                     for n in ("touchpoints", "contacts", "opportunities", "accounts", "campaigns", "deal_updates"))
+        assert session.stored_bytes(spark, os.path.join(base, "touchpoints.parquet")) == \
+            os.path.getsize(os.path.join(base, "touchpoints.parquet"))
+        assert conf == session.sizing_conf(listed)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == conf["spark.sql.shuffle.partitions"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
