@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
                   name: str = "rn", slices: int | None = None) -> DataFrame:
-    """Add `name`: the 1-based position of each row within `group` by `order` (order must be unique)."""
+    """Add `name`: the 1-based position of each row within `group` by `order` (order must be unique).
+
+    The numbered rows and the slice sizes both read the one range exchange; Spark plans it once and
+    reuses its output for both (exchange reuse, on by default), so the two agree on the slice bounds. A
+    lost executor's share of that exchange is recomputed with the same bounds.
+    """
     group = list(group)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(slices, *group, *order_cols) if slices else \
