@@ -183,13 +183,15 @@ def _penalised_loss_terms(combos: DataFrame, beta, intercept: float) -> dict:
     return rows.selectExpr(*sums).first().asDict()
 
 
-def fit_conversion_model(features: DataFrame, max_iter: int = 100, tol: float = 1e-10):
+def fit_conversion_model(features: DataFrame, max_iter: int = 100, tol: float = 1e-6):
     """Logistic regression of `converted` on the six unscaled features, or None with one label class.
 
     Minimises the summed log-loss plus 0.5 × ‖β‖² with a free intercept — a strictly convex objective
     with one optimum — by damped Newton steps. Each step is one aggregate over the training rows
     returning the loss, gradient and Hessian (a 7 × 7 system solved on the driver); a step that raises
-    the loss is halved. Newton converges in about ten passes where a first-order solver needs dozens.
+    the loss is halved. Newton converges quadratically: the step that falls under `tol` is applied and
+    leaves an error of the order of its square, so the fit stops there. It takes about eight passes
+    where a first-order solver needs dozens.
 
     Rows with equal features and label contribute identical loss terms, so training runs on the
     distinct (features, label) combinations weighted by how many contacts share them. That table is
@@ -216,7 +218,11 @@ def fit_conversion_model(features: DataFrame, max_iter: int = 100, tol: float =
         positives = round(rows / 2.0 - first["g_i"])
         if rows == 0 or positives in (0, rows):
             return None
-        s, prev_theta, prev_obj, step = first, None, None, None
+        # Start from the intercept-only optimum, log-odds of the positive share, rather than from zero:
+        # Newton then needs fewer steps to reach intercepts far from zero.
+        theta[k] = float(np.log(positives / (rows - positives)))
+        s = _penalised_loss_terms(combos, theta[:k], theta[k])
+        prev_theta, prev_obj, step = None, None, None
         for _ in range(max_iter):
             obj = s["loss"] + 0.5 * float(theta[:k] @ theta[:k])
             if prev_obj is not None and obj > prev_obj + 1e-12 * abs(prev_obj):
