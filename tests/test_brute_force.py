@@ -141,3 +141,100 @@ def test_cohort_payback(spark, data_dir, table_set):
     for k, (a, r, p, n) in want.items():
         ga, gr, gp, gn = got[k]
         assert ga == pytest.approx(a) and gr == pytest.approx(r) and (gp, gn) == (p, n), k
+
+
+def _is_won(status: pd.Series) -> pd.Series:
+    return status.fillna("").str.strip().str.lower() == "closed_won"
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_kpi_deltas(spark, data_dir, table_set):
+    import datetime as dt
+
+    base = os.path.join(data_dir, table_set)
+    t = load_tables(spark, base)
+    c, o = t.contacts.toPandas(), t.opportunities.toPandas()
+    as_of = settings.DEFAULT_AS_OF
+    cur_start = as_of.replace(day=1)
+    prior_end = cur_start - dt.timedelta(days=1)
+    periods = {"cur": (cur_start, as_of), "prior": (prior_end.replace(day=1), prior_end)}
+
+    def in_period(col, p):
+        s, e = periods[p]
+        d = pd.to_datetime(col).dt.date
+        return col.notna() & (d >= s) & (d <= e)
+
+    won_c = _is_won(c["lead_status"])
+    won_o = o[o["closed_won"].fillna(False).astype(bool)]
+    values = {}
+    for p in periods:
+        mask = in_period(won_o["close_date"], p)
+        amounts = won_o.loc[mask, "amount"].dropna()
+        opps = int(in_period(c["opportunity_date"], p).sum())
+        won = int((won_c & in_period(c["closed_date"], p)).sum())
+        values[p] = {"mqls": float(in_period(c["mql_date"], p).sum()), "sqls": float(in_period(c["sql_date"], p).sum()),
+                     "opportunities": float(opps), "closed_won": float(won),
+                     "total_revenue": float(amounts.sum()) if len(amounts) else None,
+                     "avg_deal_size": float(amounts.mean()) if len(amounts) else None,
+                     "win_rate": won / opps if opps else None}
+    got = {r["kpi"]: r for r in jobs.kpi_deltas(spark, base).collect()}
+    assert set(got) == set(values["cur"])
+    for k in values["cur"]:
+        cur, prior = values["cur"][k], values["prior"][k]
+        if prior in (None, 0) or cur is None:
+            delta = None
+        elif k == "win_rate":
+            delta = 100 * (cur - prior)
+        else:
+            delta = 100 * (cur - prior) / prior
+        status = "yellow" if delta is None or abs(delta) <= 2 else "green" if delta > 0 else "red"
+        r = got[k]
+        assert (r["current_value"], r["prior_value"]) == (pytest.approx(cur), pytest.approx(prior)), k
+        assert r["delta"] == pytest.approx(delta) and r["status"] == status, k
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_drop_alerts(spark, data_dir, table_set):
+    base = os.path.join(data_dir, table_set)
+    c = load_tables(spark, base).contacts.toPandas()
+    c = c[c["created_date"].notna()].copy()
+    created = pd.to_datetime(c["created_date"])
+    want = set()
+    c["month"] = created.dt.strftime("%Y-%m")
+    monthly = c.groupby("month")["mql_date"].count().sort_index()
+    prev = None
+    for month, mqls in monthly.items():
+        if prev:
+            pct = 100.0 * (mqls - prev) / prev
+            if pct < -10:
+                want.add(("lvr_drop", month, pct))
+        prev = mqls
+    c["week"] = (created - pd.to_timedelta(created.dt.weekday, unit="D")).dt.strftime("%Y-%m-%d")
+    weekly = c.groupby("week").agg(leads=("contact_id", "size"), mqls=("mql_date", "count")).sort_index()
+    prev = None
+    for week, r in weekly.iterrows():
+        rate = r["mqls"] / r["leads"]
+        if prev is not None and rate < 0.9 * prev:
+            want.add(("conversion_drop", week, 100.0 * (rate - prev) / prev))
+        prev = rate
+    got = {(r["alert"], r["period"]): r["value"] for r in jobs.drop_alerts(spark, base).collect()}
+    assert set(got) == {(a, p) for a, p, _ in want}
+    for a, p, v in want:
+        assert got[(a, p)] == pytest.approx(v)
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_revenue_reconciliation(spark, data_dir, table_set):
+    base = os.path.join(data_dir, table_set)
+    o = load_tables(spark, base).opportunities.toPandas()
+    won = float(o.loc[o["closed_won"].fillna(False).astype(bool), "amount"].fillna(0.0).sum())
+    models = jobs.all_models(spark, base).toPandas()
+    got = {r["model"]: r for r in jobs.revenue_reconciliation(spark, base).collect()}
+    assert set(got) == {"time_decay", "linear"}
+    for model in ("time_decay", "linear"):
+        attributed = float(models.loc[models["model"] == model, "attributed_revenue"].sum())
+        gap = None if won == 0 else half_up(100 * abs(attributed - won) / won, 2)
+        r = got[model]
+        assert r["won_revenue"] == pytest.approx(won) and r["attributed"] == pytest.approx(attributed)
+        assert r["gap_pct"] == pytest.approx(gap)
+        assert r["passed"] == (gap < 5 if model == "time_decay" else None)
