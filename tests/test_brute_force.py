@@ -238,3 +238,60 @@ def test_revenue_reconciliation(spark, data_dir, table_set):
         assert r["won_revenue"] == pytest.approx(won) and r["attributed"] == pytest.approx(attributed)
         assert r["gap_pct"] == pytest.approx(gap)
         assert r["passed"] == (gap < 5 if model == "time_decay" else None)
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_funnel_stage_health(spark, data_dir, table_set):
+    base = os.path.join(data_dir, table_set)
+    wf = jobs.funnel_waterfall(spark, base).first()
+    counts = [("New_Lead", wf["leads"]), ("MQL", wf["mqls"]), ("SQL", wf["sqls"]), ("SAL", wf["sals"]),
+              ("Opportunity", wf["opps"]), ("Closed_Won", wf["won"])]
+    got = {r["stage"]: r for r in jobs.funnel_stage_health(spark, base).collect()}
+    assert set(got) == {s for s, _ in counts}
+    prev = None
+    for stage, n in counts:
+        share = n / wf["leads"] if wf["leads"] else None
+        step = 1.0 if prev is None else (n / prev if prev else None)
+        band = "red" if step is None else "green" if step >= 0.5 else "orange" if step >= 0.25 else "red"
+        r = got[stage]
+        assert (r["count"], r["band"]) == (n, band), stage
+        assert r["share_of_leads"] == pytest.approx(share) and r["step_rate"] == pytest.approx(step), stage
+        prev = n
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_cohort_channel_mix(spark, data_dir, table_set):
+    base = os.path.join(data_dir, table_set)
+    t = load_tables(spark, base)
+    picks = {r["grp"]: r["cohort_month"] for r in jobs.best_worst_cohorts(spark, base).collect()
+             if r["position"] == 1}
+    members = cohort_members(t.contacts.toPandas())[["contact_id", "cohort_month"]]
+    first = {r["contact_id"]: r["channel"] for r in jobs.first_touch_channel(spark, base).collect()}
+    want = {}
+    for grp, month in picks.items():
+        ids = [i for i in members.loc[members["cohort_month"] == month, "contact_id"] if i in first]
+        channels = pd.Series([first[i] for i in ids]).value_counts()
+        for ch, n in channels.items():
+            want[(grp, ch)] = (month, int(n), half_up(100.0 * n / len(ids), 1))
+    got = {(r["grp"], r["channel"]): (r["cohort_month"], r["contacts"], r["pct"])
+           for r in jobs.cohort_channel_mix(spark, base).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_top_campaigns(spark, data_dir, table_set):
+    base = os.path.join(data_dir, table_set)
+    # The unrounded revenue orders the campaigns; rounded revenue is shown. Compare orders through the
+    # published rows, whose ranks must equal one plus the campaigns with strictly more revenue.
+    from funnelspark.operators import revenue
+
+    t = load_tables(spark, base)
+    credit = (revenue._campaign_credit(t.contacts, t.opportunities, t.touchpoints, t.campaigns).toPandas()
+              .rename(columns={"_rev": "rev"}))
+    credit = credit.sort_values(["rev", "campaign_id"], ascending=[False, True], na_position="last")
+    top = credit.head(20)
+    revs = credit["rev"].dropna().tolist()
+    want = [(int(r.campaign_id), 1 + sum(1 for v in revs if v > r.rev) if pd.notna(r.rev) else len(revs) + 1)
+            for r in top.itertuples()]
+    got = [(r["campaign_id"], r["revenue_rank"]) for r in jobs.top_campaigns(spark, base).collect()]
+    assert got == want
