@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelspark import settings
 from funnelspark.operators import cohorts, executive, funnel, reports, revenue, velocity
-from funnelspark.sources import concurrent
+from funnelspark.sources import parallel
 
 
 class ExtractError(RuntimeError):
@@ -47,7 +47,7 @@ def extract_builders(tables, as_of: _dt.date = settings.DEFAULT_AS_OF) -> dict[s
 
 
 def export_extracts(tables, output: str, as_of: _dt.date = settings.DEFAULT_AS_OF,
-                    strict: bool = True, max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> DataFrame:
+                    strict: bool = True, max_parallel: int = parallel.DEFAULT_PARALLEL_JOBS) -> DataFrame:
     """Write each extract to `output/<name>`; a failure does not stop the others.
 
     The extracts are independent, so up to `max_parallel` of them are written at once. Returns
@@ -59,7 +59,7 @@ def export_extracts(tables, output: str, as_of: _dt.date = settings.DEFAULT_AS_O
     tasks = {name: (lambda name=name, build=build: write_csv(build(), f"{base}/{name}"))
              for name, build in extract_builders(tables, as_of).items()}
     outcomes = [(name, 0, "failed") if isinstance(rows, BaseException) else (name, rows, "ok")
-                for name, rows in concurrent.run_all(tasks, max_parallel).items()]
+                for name, rows in parallel.run_all(tasks, max_parallel).items()]
     report = spark.createDataFrame(outcomes, "extract string, rows bigint, status string")
     if strict and any(s == "failed" for _, _, s in outcomes):
         raise ExtractError("some extracts failed", report)
@@ -89,13 +89,13 @@ def _now() -> _dt.datetime:
 
 def write_report(sections: dict, output: str, report: str,
                  refreshed_at: _dt.datetime | None = None,
-                 max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> list[tuple[str, str, int]]:
+                 max_parallel: int = parallel.DEFAULT_PARALLEL_JOBS) -> list[tuple[str, str, int]]:
     """Write each (frame, keys) section as `output/report_<report>_<section>`, then a refresh record.
 
     The sections are independent and run up to `max_parallel` at once. Returns (report, section, rows)
     for every section written.
     """
-    done = list(concurrent.run_all_or_raise(report_writes(sections, output, report), max_parallel).values())
+    done = list(parallel.run_all_or_raise(report_writes(sections, output, report), max_parallel).values())
     if sections:
         spark = next(iter(sections.values()))[0].sparkSession
         write_refresh_record(spark, output, report, refreshed_at or _now())
@@ -103,7 +103,7 @@ def write_report(sections: dict, output: str, report: str,
 
 
 def export_reports(tables, output: str, as_of: _dt.date = settings.DEFAULT_AS_OF,
-                   max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> DataFrame:
+                   max_parallel: int = parallel.DEFAULT_PARALLEL_JOBS) -> DataFrame:
     """Write every section of the daily, weekly and monthly reports; one row per written file.
 
     All sections of the three reports are independent writes and run up to `max_parallel` at once;
@@ -115,9 +115,9 @@ def export_reports(tables, output: str, as_of: _dt.date = settings.DEFAULT_AS_OF
     writes.update(report_writes(reports.daily_report(c, o, as_of), output, "daily"))
     writes.update(report_writes(reports.weekly_report(c, o, t, tables.campaigns, as_of), output, "weekly"))
     writes.update(report_writes(reports.monthly_report(c, o, t), output, "monthly"))
-    written = list(concurrent.run_all_or_raise(writes, max_parallel).values())
+    written = list(parallel.run_all_or_raise(writes, max_parallel).values())
     refreshed_at = _now()
-    concurrent.run_all_or_raise(
+    parallel.run_all_or_raise(
         {r: (lambda r=r: write_refresh_record(spark, output, r, refreshed_at))
          for r in dict.fromkeys(report for report, _, _ in written)}, max_parallel)
     return spark.createDataFrame(written, "report string, section string, rows bigint")
@@ -129,7 +129,7 @@ EXTRACT_NAMES = ("funnel_summary", "attribution_by_channel", "attribution_by_cam
 
 
 def extract_profile(spark: SparkSession, folder: str, names=EXTRACT_NAMES,
-                    max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> DataFrame:
+                    max_parallel: int = parallel.DEFAULT_PARALLEL_JOBS) -> DataFrame:
     """Profile the extracts under `folder`: per numeric column, rows, columns, mean and max (whole units).
 
     Files are read as text; a column is numeric when every non-empty value parses as a number. Each
@@ -137,7 +137,7 @@ def extract_profile(spark: SparkSession, folder: str, names=EXTRACT_NAMES,
     a small job, so the extracts are opened up to `max_parallel` at once.
     """
     base = folder.rstrip("/")
-    opened = concurrent.run_all_or_raise(
+    opened = parallel.run_all_or_raise(
         {name: (lambda name=name: spark.read.option("header", True).csv(f"{base}/{name}")) for name in names},
         max_parallel)
     parts = []

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.operators import prepare
-from funnelspark.sources import concurrent
+from funnelspark.sources import parallel
 from funnelspark.sources.tables import read_table
 
 INGESTED = ("campaigns", "accounts", "contacts", "opportunities", "touchpoints")
@@ -34,7 +34,7 @@ def _write(df: DataFrame, path: str) -> int:
 
 
 def ingest_conformed_tables(spark: SparkSession, source: str, output: str,
-                            max_parallel: int = concurrent.DEFAULT_PARALLEL_JOBS) -> DataFrame:
+                            max_parallel: int = parallel.DEFAULT_PARALLEL_JOBS) -> DataFrame:
     """Write `output/conformed/<table>` and `output/quarantine/<table>`; report counts per table.
 
     Runs in two phases of independent writes, each up to `max_parallel` at once: the dimensions and
@@ -44,7 +44,7 @@ def ingest_conformed_tables(spark: SparkSession, source: str, output: str,
     out = output.rstrip("/")
     contacts = tables["contacts"]
     ok = milestones_in_order()
-    first = concurrent.run_all_or_raise({
+    first = parallel.run_all_or_raise({
         **{f"read.{name}": (lambda df=tables[name]: df.count()) for name in INGESTED},
         "campaigns": lambda: _write(tables["campaigns"], f"{out}/conformed/campaigns"),
         "accounts": lambda: _write(tables["accounts"], f"{out}/conformed/accounts"),
@@ -57,7 +57,7 @@ def ingest_conformed_tables(spark: SparkSession, source: str, output: str,
     opps = tables["opportunities"]
     ids = kept_ids.withColumnRenamed("contact_id", "primary_contact_id")
     distinct = prepare.distinct_touches(tables["touchpoints"])
-    second = concurrent.run_all_or_raise({
+    second = parallel.run_all_or_raise({
         "opportunities": lambda: _write(opps.join(ids, "primary_contact_id", "left_semi"),
                                         f"{out}/conformed/opportunities"),
         "opportunities.bad": lambda: _write(opps.join(ids, "primary_contact_id", "left_anti")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelspark.functions.ranking import number_within, top_k_ranked
-from funnelspark.sources import concurrent
+from funnelspark.sources import parallel
 
 
 def brute_rank(values):
@@ -52,17 +52,17 @@ def test_run_all_keeps_order_and_isolates_failures():
     def boom():
         raise ValueError("made-up failure")
 
-    out = concurrent.run_all({"a": lambda: 1, "b": boom, "c": lambda: 3}, max_parallel=2)
+    out = parallel.run_all({"a": lambda: 1, "b": boom, "c": lambda: 3}, max_parallel=2)
     assert list(out) == ["a", "b", "c"]
     assert out["a"] == 1 and out["c"] == 3 and isinstance(out["b"], ValueError)
     with pytest.raises(ValueError):
-        concurrent.run_all_or_raise({"a": lambda: 1, "b": boom})
-    assert concurrent.run_all({}) == {}
+        parallel.run_all_or_raise({"a": lambda: 1, "b": boom})
+    assert parallel.run_all({}) == {}
 
 
 def test_jobs_from_threads_share_one_session(spark):
     frames = {f"n{i}": (lambda i=i: spark.range(0, 1000 * (i + 1)).agg(F.sum("id")).first()[0]) for i in range(6)}
-    out = concurrent.run_all_or_raise(frames, max_parallel=3)
+    out = parallel.run_all_or_raise(frames, max_parallel=3)
     assert out == {f"n{i}": sum(range(1000 * (i + 1))) for i in range(6)}
 
 
