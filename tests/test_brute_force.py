@@ -295,3 +295,53 @@ def test_top_campaigns(spark, data_dir, table_set):
             for r in top.itertuples()]
     got = [(r["campaign_id"], r["revenue_rank"]) for r in jobs.top_campaigns(spark, base).collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_kpi_cards(spark, data_dir, table_set):
+    base = os.path.join(data_dir, table_set)
+    t = load_tables(spark, base)
+    c, o = t.contacts.toPandas(), t.opportunities.toPandas()
+    won_c = int(_is_won(c["lead_status"]).sum())
+    opps = int(c["opportunity_date"].notna().sum())
+    amounts = o.loc[o["closed_won"].fillna(False).astype(bool), "amount"].dropna()
+    win = None if opps == 0 else half_up(half_up(won_c / opps, 3) * 100, 1)
+    want = {
+        "Total MQLs": str(int(c["mql_date"].notna().sum())),
+        "Total Opportunities": str(opps),
+        "Closed Won": str(won_c),
+        "Win Rate": None if win is None else f"{win:.1f}%",
+        "Total Revenue": f"${half_up(float(amounts.sum()) / 1e6, 1):.1f}M",
+        "Avg Deal Size": None if amounts.empty else f"${int(half_up(float(amounts.mean()), 0))}",
+    }
+    got = {r["kpi_name"]: r for r in jobs.kpi_cards(spark, base).collect()}
+    assert {k: r["current_value"] for k, r in got.items()} == want
+    assert all(r["prior_value"] is None and r["delta_pct"] is None and r["status"] == "green" for r in got.values())
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_channel_revenue_and_model_roas(spark, data_dir, table_set):
+    base = os.path.join(data_dir, table_set)
+    models = jobs.all_models(spark, base).toPandas()
+    spend = {r["channel"]: r["total_spend"] for r in jobs.channel_spend(spark, base).collect()}
+    roas = {(r["channel"], r["model"]): r for r in jobs.channel_model_roas(spark, base).collect()}
+    assert len(roas) == len(models)
+    for m in models.itertuples():
+        r = roas[(m.channel, m.model)]
+        s = spend.get(m.channel, 0.0) or 0.0
+        assert r["attributed_revenue"] == pytest.approx(m.attributed_revenue) and r["total_spend"] == s
+        assert r["roas"] == (None if s == 0 else pytest.approx(half_up(m.attributed_revenue / s, 2)))
+        assert r["month"] == settings.DEFAULT_AS_OF.strftime("%Y-%m")
+    decay = models[models["model"] == "time_decay"].set_index("channel")["attributed_revenue"]
+    total = float(decay.sum())
+    rows = {r["channel"]: r for r in jobs.channel_revenue(spark, base).collect()}
+    assert set(rows) == set(models["channel"])
+    for ch, r in rows.items():
+        for model in settings.MODELS:
+            v = models[(models["channel"] == ch) & (models["model"] == model)]["attributed_revenue"]
+            assert r[model] == (pytest.approx(float(v.iloc[0])) if len(v) else None), (ch, model)
+        s = spend.get(ch, 0.0) or 0.0
+        td = decay.get(ch)
+        assert r["total_spend"] == s
+        assert r["roas"] == (None if s == 0 or td is None else pytest.approx(half_up(td / s, 2)))
+        assert r["decay_share"] == (None if td is None else pytest.approx(half_up(td / total, 4)))
