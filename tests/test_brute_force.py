@@ -345,3 +345,48 @@ def test_channel_revenue_and_model_roas(spark, data_dir, table_set):
         assert r["total_spend"] == s
         assert r["roas"] == (None if s == 0 or td is None else pytest.approx(half_up(td / s, 2)))
         assert r["decay_share"] == (None if td is None else pytest.approx(half_up(td / total, 4)))
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_key_insights(spark, data_dir, table_set):
+    base = os.path.join(data_dir, table_set)
+    wf = jobs.funnel_waterfall(spark, base).first()
+    lvr = jobs.lead_velocity_rate(spark, base).toPandas().sort_values("month")
+    recent = lvr.tail(3)["mqls_lvr_pct"].dropna()
+    avg = float(recent.mean()) if len(recent) else None
+    models = jobs.all_models(spark, base).toPandas()
+    decay = models[models["model"] == "time_decay"].sort_values(["attributed_revenue", "channel"],
+                                                                   ascending=[False, True])
+    mkt = jobs.marketing_sourced_deals(spark, base).toPandas()
+    share = (float(mkt.loc[mkt["type"] == "Marketing_Sourced", "opps"].sum()) / float(mkt["opps"].sum())
+             if len(mkt) and mkt["opps"].sum() else None)
+    m = cohort_members(load_tables(spark, base).contacts.toPandas())
+    m["won"] = _is_won(m["lead_status"])
+    acq = m.groupby("cohort_month").agg(n=("contact_id", "size"), won=("won", "sum")).reset_index()
+    acq["rate"] = acq["won"] / acq["n"]
+    best = acq.sort_values(["rate", "cohort_month"], ascending=[False, True])["cohort_month"].iloc[0]
+    agreement_score = jobs.model_agreement(spark, base).first()["score"]
+    got = jobs.key_insights(spark, base).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["lead_to_mql"], r["mql_to_sql"], r["opp_to_won"]) == (wf["lead_to_mql"], wf["mql_to_sql"], wf["opp_to_won"])
+    assert r["avg_lvr_3m"] == pytest.approx(avg)
+    assert r["trend"] == ("accelerating" if avg is not None and avg > 0 else "decelerating")
+    assert r["top_channel"] == decay["channel"].iloc[0]
+    assert r["marketing_sourced_share"] == pytest.approx(share)
+    assert r["best_cohort"] == best and r["agreement"] == agreement_score
+
+
+def test_attribution_run_writes_matrix_and_score(spark, data_dir, tmp_path):
+    from funnelspark.plans import runs
+
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    out = str(tmp_path / "attribution")
+    got = runs.attribution_run(t.contacts, t.opportunities, t.touchpoints, output=out)
+    models = jobs.all_models(spark, os.path.join(data_dir, "sf0.001"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, models.collect()))
+    stored = spark.read.parquet(f"{out}/channel_credit")
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/channel_matrix").collect())) == \
+        sorted(map(tuple, attribution.channel_comparison_from(stored).collect()))
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/model_agreement").collect()] == \
+        [tuple(r) for r in attribution.model_agreement_from(stored).collect()]
