@@ -7,7 +7,7 @@ The building blocks here therefore
   before the shuffle),
 * summarise journeys as *cells* — one row per (deal, dimension value, touch day) — before any
   per-deal window runs, so a journey of any length becomes at most (dimension values × days) rows,
-* find first and last touches with `min`/`max` of a (timestamp, id) struct, an aggregate that is
+* find first and last touches with `min`/`max` of one exact (timestamp, id) number (`touch_key`), an aggregate that is
   combined map-side rather than a window over the whole journey.
 """
 
@@ -44,9 +44,24 @@ def distinct_touches(touchpoints: DataFrame) -> DataFrame:
     return deduped.withColumn("channel", text.channel_name("channel")).select(touchpoints.columns)
 
 
+# A touch's journey order (timestamp, then id) as one exact DECIMAL(38,0): microseconds since the epoch
+# × 2^64 + (id + 2^63). The id term lies in [0, 2^64), so comparing keys compares (timestamp, id)
+# lexicographically, and the microseconds come from timestamp arithmetic, independent of time zones.
+# A single fixed-width number keeps min/max over it in hash aggregation; a (timestamp, id) struct would
+# force a sort-based aggregate over every touch.
+_TOUCH_KEY = ("CAST(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', touchpoint_timestamp)"
+              " AS DECIMAL(38,0)) * 18446744073709551616BD"
+              " + (CAST(touchpoint_id AS DECIMAL(38,0)) + 9223372036854775808BD)")
+
+
 def touch_key() -> Column:
-    """Journey order of a touch: timestamp, then id."""
-    return F.struct(F.col(TS).alias("ts"), F.col(TID).alias("id"))
+    """Journey order of a touch (timestamp, then id) as one comparable DECIMAL(38,0)."""
+    return F.expr(_TOUCH_KEY).cast("decimal(38,0)")
+
+
+def touch_key_id(key: Column) -> Column:
+    """The touchpoint_id inside a `touch_key` value (exact: a remainder, no division)."""
+    return (F.pmod(key, F.expr("18446744073709551616BD")) - F.expr("9223372036854775808BD")).cast("long")
 
 
 def first_touch_channel(touchpoints: DataFrame) -> DataFrame:
@@ -249,9 +264,9 @@ def flag_touches(contacts: DataFrame, touchpoints: DataFrame) -> DataFrame:
                   F.max(F.when(F.col("day") < F.col("mql_date"), F.col("hi"))).alias("mql_last"),
                   F.max(F.when(F.col("day") < F.col("opportunity_date"), F.col("hi"))).alias("opp_last")))
     ids = marks.select(F.inline(F.array(
-        F.struct(F.col("first.id").alias(TID), F.lit("first").alias("flag")),
-        F.struct(F.col("mql_last.id").alias(TID), F.lit("mql").alias("flag")),
-        F.struct(F.col("opp_last.id").alias(TID), F.lit("opp").alias("flag")))))
+        F.struct(touch_key_id(F.col("first")).alias(TID), F.lit("first").alias("flag")),
+        F.struct(touch_key_id(F.col("mql_last")).alias(TID), F.lit("mql").alias("flag")),
+        F.struct(touch_key_id(F.col("opp_last")).alias(TID), F.lit("opp").alias("flag")))))
     flags = (ids.filter(F.col(TID).isNotNull()).groupBy(TID)
              .agg(F.max((F.col("flag") == "first").cast("int")).alias("_f"),
                   F.max((F.col("flag") == "mql").cast("int")).alias("_m"),

@@ -92,3 +92,20 @@ def test_sizing_grows_with_input_and_stays_bounded(spark, data_dir):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_touch_key_orders_like_timestamp_then_id_and_decodes(spark):
+    import datetime as dt
+
+    from funnelspark.operators.prepare import touch_key, touch_key_id
+
+    # Made-up touches at the edges: before the epoch, equal timestamps, extreme and negative ids.
+    rows = [(dt.datetime(1969, 12, 31, 23, 59, 59, 999999), -3), (dt.datetime(2024, 3, 10, 2, 30), 5),
+            (dt.datetime(2024, 3, 10, 2, 30), 9223372036854775807), (dt.datetime(2024, 3, 10, 2, 30), -9223372036854775808),
+            (dt.datetime(2024, 3, 10, 2, 30, 0, 1), 0), (dt.datetime(9999, 12, 31, 23, 59, 59), 1),
+            (dt.datetime(1900, 1, 1), 7)]
+    df = spark.createDataFrame(rows, "touchpoint_timestamp timestamp_ntz, touchpoint_id long")
+    got = df.select("touchpoint_timestamp", "touchpoint_id", touch_key().alias("k")).collect()
+    assert [(r[0], r[1]) for r in sorted(got, key=lambda r: r["k"])] == sorted(rows)
+    decoded = df.select("touchpoint_id", touch_key_id(touch_key()).alias("back")).collect()
+    assert all(r["touchpoint_id"] == r["back"] for r in decoded)
