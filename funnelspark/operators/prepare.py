@@ -67,14 +67,16 @@ def touch_key_id(key: Column) -> Column:
 def first_touch_channel(touchpoints: DataFrame) -> DataFrame:
     """Every contact's earliest touch (by timestamp, then lowest id) and its normalised channel.
 
-    Copies of a touch do not change a minimum, so no de-duplication pass is needed.
+    Copies of a touch do not change a minimum, so no de-duplication pass is needed. The first touch is
+    the minimum `touch_key`, its channel the channel code at that key (`min_by`), and its time the
+    earliest timestamp; all three are fixed-width, so the per-contact aggregate is hash-based.
     """
+    key = touch_key()
     first = (touchpoints.groupBy("contact_id")
-             .agg(F.min(F.struct(F.col(TS).alias("ts"), F.col(TID).alias("id"),
-                                 F.col("channel").alias("channel"))).alias("f")))
-    return first.select("contact_id", F.col("f.id").alias(TID),
-                        text.channel(F.col("f.channel")).alias("channel"),
-                        F.col("f.ts").alias("first_touch_at"))
+             .agg(F.min(key).alias("_k"), F.min_by(text.channel_code("channel"), key).alias("_c"),
+                  F.min(TS).alias("first_touch_at")))
+    return first.select("contact_id", touch_key_id(F.col("_k")).alias(TID),
+                        text.channel_name(F.col("_c")).alias("channel"), "first_touch_at")
 
 
 # ----------------------------------------------------------------------------------------------- deals
