@@ -93,16 +93,17 @@ def time_to_revenue_by_channel(contacts: DataFrame, touchpoints: DataFrame) -> D
 def marketing_sourced_deals(opportunities: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """Deals split by their primary contact's touches into marketing-sourced, -influenced or sales-only.
 
-    First touch and "any non-sales touch" come from one grouped aggregate per contact.
+    First touch and "any non-sales touch" come from one grouped aggregate per contact, over channel
+    codes and the fixed-width touch order key, so it is hash-based.
     """
-    ch = text.channel("channel")
+    code = text.channel_code("channel")
+    sales = F.lit(settings.CHANNELS.index("Outbound_Sales"))
     per_contact = touchpoints.groupBy("contact_id").agg(
-        F.min(F.struct(F.col("touchpoint_timestamp").alias("ts"), F.col("touchpoint_id").alias("id"),
-                       ch.alias("channel"))).alias("_first"),
-        F.max((ch != F.lit("Outbound_Sales")).cast("int")).alias("_any_marketing"))
+        F.min_by(code, prepare.touch_key()).alias("_first_code"),
+        F.max((code != sales).cast("int")).alias("_any_marketing"))
     o = opportunities.join(per_contact.withColumnRenamed("contact_id", "primary_contact_id"),
                            "primary_contact_id", "left")
-    kind = (F.when(F.col("_first.channel") != F.lit("Outbound_Sales"), F.lit("Marketing_Sourced"))
+    kind = (F.when(F.col("_first_code") != sales, F.lit("Marketing_Sourced"))
             .when(F.col("_any_marketing") == 1, F.lit("Marketing_Influenced"))
             .otherwise(F.lit("Sales_Only")))
     return (o.groupBy(kind.alias("type"))
