@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole documents with a BPE piece model.
 
 Encoding starts from single characters and keeps joining the two neighbours whose union is the best-ranked piece. No
-piece reaches over the start of a word or a line break, so words are encoded on their own. The lattice of the
+piece mixes letters with signs or reaches over a blank, so words are encoded on their own. The lattice of the
 corpus's commonest words is built as tables: their substrings, joined to the pieces, grouped by word, and folded into
 the final pieces by a higher-order aggregate. The result is a dictionary of bounded size that every task looks words
 up in; rarer words are joined within the task by the same rule.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
@@ -19,7 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 SPACE = "▁"
-WORD = f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+"
+# A word: blanks, then either letters or digits and signs. U+0080 to U+00BF and U+2000 to U+2BFF count as signs.
+LETTERS = "A-Za-z\u00c0-\u1fff\u2c00-\U0010ffff"
+WORD = f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{LETTERS}{SPACE}]+|{SPACE}+"
 
 
 @dataclass(frozen=True)
@@ -42,8 +45,8 @@ def load_pieces(model_file: str) -> Pieces:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     ids = {p: i for i, p in enumerate(names) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-    if any("\n" in p or SPACE in p.lstrip(SPACE) for p in ids) or "<0x00>" not in names:
-        raise ValueError("pieces must not reach over words or lines, and bytes must have pieces")
+    if not all(re.fullmatch(WORD, p) for p in ids) or "<0x00>" not in names:
+        raise ValueError("each piece must lie within a word, and bytes must have pieces")
     order = {score: rank for rank, score in enumerate(sorted({model.get_score(i) for i in ids.values()}, reverse=True))}
     texts = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() if p in ids else b""
              for i, p in enumerate(names)]
@@ -131,7 +134,7 @@ def encode(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id
     shared = spark.sparkContext.broadcast((pieces, common_word_ids(docs, pieces, text_col, common_words)))
 
     @F.pandas_udf("array<int>")
-    def ids_of(texts: pd.Series) -> pd.Series:
+    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own, known = shared.value
         rare: dict[str, list[int]] = {}
 
@@ -140,13 +143,14 @@ def encode(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id
             for word in re.findall(WORD, SPACE + text.replace(" ", SPACE)) if text else ():
                 found = known.get(word) or rare.get(word)
                 if found is None:
-                    found = join_word(word, own)
-                    if len(rare) < 200_000:
-                        rare[word] = found
+                    if len(rare) >= 500_000:
+                        rare.clear()
+                    found = rare[word] = join_word(word, own)
                 ids += found
             return np.array(ids, np.int32)
 
-        return texts.map(one, na_action=None)
+        for texts in batches:
+            yield pd.Series([one(text) for text in texts], dtype=object)
 
     return docs.select(F.col(id_col).alias("id"), ids_of(text_col).alias("ids"))
 
