@@ -7,9 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from funnelspark.llm.common import let
+
 NEARBY = 40  # characters before and after a span in which context words count
 THRESHOLD = 0.5
 
@@ -37,7 +40,7 @@ def iban_valid(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """`hint` must occur in a text for `pattern` to match it; `score` counts for a valid span, `near` is added when
+    """`hint` and a match of `sign` must occur in a text for `pattern` to match it; `score` counts for a valid span, `near` is added when
     one of the `context` words stands close by."""
 
     name: str
@@ -47,6 +50,7 @@ class Kind:
     score: float
     context: str = ""
     near: float = 0.0
+    sign: str = "[0-9]"
 
 
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -55,7 +59,7 @@ PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 # stack flat on very long runs of word characters, digits or dots.
 BASE_KINDS = (
     Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-         lambda v: F.lit(True), 0.9),
+         lambda v: F.lit(True), 0.9, sign="@"),
     Kind("ip", ".", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda v: v.rlike(rf"^{PART}(?:\.{PART}){{3}}$"), 0.6,
          r"\b(?:ip|address|host|server)\b", 0.3),
     # A maximal chain of digits with single blanks or hyphens between them, of 14 to 19 digits.
@@ -77,8 +81,7 @@ KINDS = BASE_KINDS + MORE_KINDS
 def _split_by(rows: DataFrame, kinds: tuple[Kind, ...]) -> DataFrame:
     """For each kind, the texts it matches (`found_*`) and the texts between them (`gaps_*`, one more)."""
     none = F.array().cast("array<string>")
-    has_digit = F.col("text").rlike("[0-9]")
-    rows = rows.withColumn("has_digit", has_digit)
+    rows = rows.withColumn("has_digit", F.col("text").rlike("[0-9]"))
     found = {f"found_{k.name}": F.when(
         F.contains("text", F.lit(k.hint)) if k.name == "email" else F.col("has_digit") & F.contains("text", F.lit(k.hint)),
         F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0))).otherwise(none) for k in kinds}
@@ -115,6 +118,19 @@ def _spans(kind: Kind, order: int) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(scored, start, add)["spans"]).otherwise(start["spans"])
 
 
+def _masked(kind: Kind, text: Column) -> Column:
+    def replaced(found: Column, gaps: Column) -> Column:
+        parts = F.transform(gaps, lambda gap, i: F.concat(gap, F.when(F.get(found, i).isNull(), "").when(
+            _score(kind, F.get(found, i), gap, F.get(gaps, i + 1)) >= THRESHOLD, f"<{kind.name.upper()}>")
+            .otherwise(F.get(found, i))))
+        return F.array_join(parts, "")
+
+    found = F.when(F.contains(text, F.lit(kind.hint)) & text.rlike(kind.sign),
+                   F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
+    return let(found, lambda own: F.when(F.size(own) > 0, let(
+        F.split(text, kind.pattern, -1), lambda gaps: replaced(own, gaps))).otherwise(text))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """(id, spans) for every row: array of (start, rank, end, kind, score) by start, then order of `kinds`.
@@ -133,14 +149,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", kinds: tuple[Kin
     Kinds are replaced one after another, in the order of `kinds`. Null texts stay null; other columns pass
     through under their own names.
     """
-    rows = docs.select(F.col(text_col).alias("text"),
-                       F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != text_col]).alias("rest"))
+    text = F.col(text_col)
     for kind in kinds:
-        found, gaps = F.col(f"found_{kind.name}"), F.col(f"gaps_{kind.name}")
-        parts = F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.when(
-            _score(kind, F.get(found, i), gap, F.get(gaps, i + 1)) >= THRESHOLD, F.lit(f"<{kind.name.upper()}>"))
-            .otherwise(F.get(found, i)), F.lit(""))))
-        rows = _split_by(rows, (kind,)).select(
-            F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(F.col("text")).alias("text"), "rest")
-    return rows.select(*[F.col("text").alias(c) if c == text_col else F.col("rest").getField(c).alias(c)
-                         for c in docs.columns])
+        text = let(text, partial(_masked, kind))
+    return docs.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])

@@ -83,7 +83,7 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int, shard_rows: int =
     id; a query with fewer than `k` candidates gets all of them. Rows are dealt by a hash of their id into shards and
     queries into blocks, and every block meets every shard in a task of its own. Each block searches one shard
     first; the k-th scores found there are the floors for all others. Vectors of different length are not compared;
-    null ids or vectors take no part. Repeated rows count once each. An empty table gives an empty result.
+    null ids or vectors take no part. Scores beyond 64 bits are cut to that range. Repeated rows count once each. An empty table gives an empty result.
     """
     rows, queries = (t.where("id is not null and vector is not null").select("id", "vector") for t in (rows, queries))
     shards, blocks = 1 + rows.count() // shard_rows, 1 + queries.count() // block_rows
@@ -100,7 +100,7 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int, shard_rows: int =
         out = []
         if len(own) and len(other):
             floors = other["floor"].astype(object).where(other["floor"].notna(), -np.inf)
-            out = [(query, i, int(score)) for query, ids, scores in search(
+            out = [(query, i, min(max(int(score), -2 ** 63), 2 ** 63 - 1)) for query, ids, scores in search(
                 np.stack(own["vector"]), own["id"].to_numpy(), np.stack(other["vector"]), other["id"].to_numpy(),
                 floors, k) for i, score in zip(ids, scores)]
         return pd.DataFrame(out, columns=["query_id", "id", "score"])
