@@ -32,5 +32,5 @@ def growth_pct(cur: Column | str, prev: Column | str) -> Column:
 
 
 def count_if(cond: Column) -> Column:
-    """Number of rows where `cond` is true (NULL counts as false)."""
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    """Number of rows where `cond` is true (NULL counts as false); 0 over no rows."""
+    return F.count_if(cond)

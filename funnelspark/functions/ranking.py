@@ -1,10 +1,4 @@
-"""Positions within groups that stay parallel when one group is huge.
-
-`row_number()` over `Window.partitionBy(group)` sends a whole group to one task. When a single contact
-can hold a large share of all touches, that task dominates the job. `number_within` instead range-
-partitions on (group, order), so a large group is spread over several slices; each slice numbers its
-rows, and a small table of slice sizes per group gives every slice its starting offset.
-"""
+"""Ranking that stays parallel: only the first k rows reach the task that ranks them."""
 
 from __future__ import annotations
 
@@ -14,30 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
-                  name: str = "rn", slices: int | None = None) -> DataFrame:
-    """Add `name`: the 1-based position of each row within `group` by `order` (order must be unique).
-
-    The numbered rows and the slice sizes both read the one range exchange; Spark plans it once and
-    reuses its output for both (exchange reuse, on by default), so the two agree on the slice bounds. A
-    lost executor's share of that exchange is recomputed with the same bounds.
-    """
-    group = list(group)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(slices, *group, *order_cols) if slices else \
-        df.repartitionByRange(*[F.col(g) for g in group], *order_cols)
-    sliced = ranged.withColumn("_slice", F.spark_partition_id())
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order_cols)))
-    sizes = local.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_slice",
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, [*group, "_slice"])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_slice", "_local", "_offset"))
-
-
 def top_k_ranked(df: DataFrame, k: int, rank_by: Column, tie_break: Sequence[Column],
                  name: str = "rank") -> DataFrame:
     """The first `k` rows by `rank_by` (descending) then `tie_break`, with `name` = rank() by `rank_by`.

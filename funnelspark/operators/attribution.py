@@ -33,7 +33,7 @@ def channel_journeys(contacts: DataFrame, opportunities: DataFrame, touchpoints:
                      post_conversion: str = "clamp", half_life: float = settings.HALF_LIFE_DAYS) -> DataFrame:
     """Weighted (deal, channel, day) cells of every won journey."""
     deals = prepare.won_deals(contacts, opportunities)
-    touches = prepare.distinct_touches(touchpoints)
+    touches = prepare.touches_of(deals, touchpoints)
     return prepare.journey_cells(deals, touches, ("channel",), half_life=half_life,
                                  post_conversion=post_conversion)
 
@@ -285,7 +285,7 @@ def data_driven(contacts: DataFrame, opportunities: DataFrame, touchpoints: Data
     named_total = sum(named.values())
 
     deals = prepare.won_deals(contacts, opportunities)
-    touches = prepare.distinct_touches(touchpoints).select("contact_id", "channel")
+    touches = prepare.touches_of(deals, touchpoints).select("contact_id", "channel")
     channels = (touches.join(deals.select("contact_id").distinct(), "contact_id", "left_semi")
                 .groupBy("channel").agg(F.count(F.lit(1)).alias("_n")))
     facts = (deals.agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"),

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from funnelspark import settings
 from funnelspark.functions import text
-from funnelspark.functions.ranking import number_within
 
 TS, TID = "touchpoint_timestamp", "touchpoint_id"
 
@@ -44,6 +43,15 @@ def distinct_touches(touchpoints: DataFrame) -> DataFrame:
     return deduped.withColumn("channel", text.channel_name("channel")).select(touchpoints.columns)
 
 
+def touches_of(people: DataFrame, touchpoints: DataFrame) -> DataFrame:
+    """`distinct_touches` of the contacts in `people` only.
+
+    Copies of a touch share their contact, so all others are dropped before anything is shuffled by touch.
+    """
+    return distinct_touches(touchpoints.join(people.select("contact_id"), "contact_id", "left_semi")
+                            .select(touchpoints.columns))
+
+
 # A touch's journey order (timestamp, then id) as one exact DECIMAL(38,0): microseconds since the epoch
 # × 2^64 + (id + 2^63). The id term lies in [0, 2^64), so comparing keys compares (timestamp, id)
 # lexicographically, and the microseconds come from timestamp arithmetic, independent of time zones.
@@ -157,14 +165,20 @@ def journey_cells(deals: DataFrame, touches: DataFrame, dims: Sequence[str] = ("
 def won_journeys(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """The ordered touches behind every won deal: position rn, journey length n, age at conversion."""
     deals = won_deals(contacts, opportunities)
-    t = distinct_touches(touchpoints).select(TID, "contact_id", "channel", "campaign_id", TS)
-    j = deals.join(t, "contact_id")
-    lengths = j.groupBy("opportunity_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    numbered = number_within(j, ["opportunity_id"], [TS, TID], "rn")
-    return (numbered.join(lengths, "opportunity_id")
-            .select("opportunity_id", "contact_id", "amount", "conv_date", TID, "channel",
-                    "campaign_id", TS, "rn", "n",
-                    F.datediff("conv_date", F.to_date(TS)).alias("age_days")))
+    t = (touches_of(deals, touchpoints).select(TID, "contact_id", "channel", "campaign_id", TS)
+         .withColumn("day", F.to_date(TS)))
+    # A touch's position is the number of touches on the contact's earlier days plus its position within its
+    # own day, so no task orders a whole journey, only its days and the touches of one day.
+    journey = Window.partitionBy("contact_id")
+    days = (t.groupBy("contact_id", "day").agg(F.count(F.lit(1)).alias("touches"))
+            .withColumn("before", F.sum("touches").over(journey.orderBy("day")) - F.col("touches"))
+            .withColumn("n", F.sum("touches").over(journey).cast("int")))
+    within_day = F.row_number().over(Window.partitionBy("contact_id", "day").orderBy(TS, TID))
+    numbered = t.withColumn("within_day", within_day).join(days, ["contact_id", "day"])
+    return (deals.join(numbered, "contact_id")
+            .select("opportunity_id", "contact_id", "amount", "conv_date", TID, "channel", "campaign_id", TS,
+                    (F.col("before") + F.col("within_day")).cast("int").alias("rn"), "n",
+                    F.datediff("conv_date", "day").alias("age_days")))
 
 
 # -------------------------------------------------------------------------------------------- contacts

@@ -58,7 +58,7 @@ def channel_model_roas(contacts: DataFrame, opportunities: DataFrame, touchpoint
 
 def _campaign_cells(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame) -> DataFrame:
     deals = prepare.won_deals(contacts, opportunities)
-    return prepare.journey_cells(deals, prepare.distinct_touches(touchpoints), ("campaign_id",))
+    return prepare.journey_cells(deals, prepare.touches_of(deals, touchpoints), ("campaign_id",))
 
 
 def _campaign_credit(contacts, opportunities, touchpoints, campaigns) -> DataFrame:
@@ -97,7 +97,7 @@ def top_campaigns(contacts: DataFrame, opportunities: DataFrame, touchpoints: Da
 def content_revenue(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """Signed time-decay revenue per content asset, each deal split over its content touches only."""
     deals = prepare.won_deals(contacts, opportunities)
-    cells = prepare.journey_cells(deals, prepare.distinct_touches(touchpoints), ("content_asset",),
+    cells = prepare.journey_cells(deals, prepare.touches_of(deals, touchpoints), ("content_asset",),
                                   touch_filter=F.col("content_asset").isNotNull())
     agg = cells.groupBy("content_asset").agg(F.sum(F.col("amount") * F.col("w_signed")).alias("_rev"),
                                              F.count_distinct("contact_id").alias("contacts_influenced"))
@@ -109,7 +109,7 @@ def monthly_channel_revenue(contacts: DataFrame, opportunities: DataFrame, touch
     """Signed time-decay revenue per (close month, channel), decay anchored on the close date."""
     deals = (prepare.won_deals(contacts, opportunities).filter(F.col("closed_date").isNotNull())
              .withColumn("conv_date", F.col("closed_date")))
-    cells = prepare.journey_cells(deals, prepare.distinct_touches(touchpoints), ("channel",))
+    cells = prepare.journey_cells(deals, prepare.touches_of(deals, touchpoints), ("channel",))
     return (cells.groupBy(dates.month_key("closed_date").alias("close_month"), "channel")
             .agg(rounded(F.sum(F.col("amount") * F.col("w_signed")), 0).alias("revenue")))
 

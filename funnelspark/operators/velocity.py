@@ -71,7 +71,7 @@ def acceleration_index(contacts: DataFrame, as_of: _dt.date = settings.DEFAULT_A
 def _won_first_touch(contacts: DataFrame, touchpoints: DataFrame) -> DataFrame:
     won = (contacts.filter(text.is_won_status() & F.col("closed_date").isNotNull())
            .select("contact_id", "closed_date"))
-    first = prepare.first_touch_channel(touchpoints)
+    first = prepare.first_touch_channel(touchpoints.join(won, "contact_id", "left_semi"))
     return won.join(first, "contact_id").withColumn(
         "days", F.datediff("closed_date", F.to_date("first_touch_at")))
 

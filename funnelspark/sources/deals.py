@@ -1,10 +1,12 @@
 """Applying the deal edit feed to the deal table.
 
-Edits of one deal apply in (updated_at, update_id) order and each non-null field overwrites the value so
-far, so the current value of a field is simply the one carried by the deal's latest edit that sets it.
-That is a `max` of a (updated_at, update_id, value) struct per deal and field: one grouped aggregate,
-combined map-side, so a deal edited millions of times is reduced before the shuffle. The result does not
-depend on arrival order, and applying the same feed again changes nothing.
+Edits of one deal apply in (updated_at, update_id) order and each non-null field overwrites the value so far, so
+the current value of a field is the one carried by the deal's latest edit that sets it. The table keeps, for each
+deal and field, the latest edit applied, and keeps deleted deals as marked rows. So a feed may arrive in any order,
+in parts over several merges, or again: the table ends up the same.
+
+The table is a folder of numbered versions. A merge writes a new one and readers take the latest that is complete,
+so a crash loses nothing. Old versions are left for the table's owner to remove.
 """
 
 from __future__ import annotations
@@ -12,53 +14,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark import session
-
 FIELDS = ("stage", "amount", "win_probability", "close_date")
 STATE_COLUMNS = ("opportunity_id", "account_id", "primary_contact_id", "stage", "amount", "win_probability",
                  "close_date", "closed_won", "last_updated_at")
 
 
-def _latest(value: str):
-    key = F.struct(F.col("updated_at").alias("t"), F.col("update_id").alias("u"), F.col(value).alias("v"))
-    return F.max(F.when(F.col(value).isNotNull(), key)).getField("v").alias(f"_{value}")
+def _edit(value: str):
+    return F.struct(F.col("updated_at").alias("t"), F.col("update_id").alias("u"), F.col(value).alias("v"))
 
 
 def apply_deal_updates(deals: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(current deals, quarantined updates) after applying `updates` to `deals`.
+    """(deals with their latest edits in column `applied`, updates that name an unknown deal).
 
-    Identical repeated update rows count once. Updates naming an unknown deal change nothing and are
-    returned as quarantined with a reason. A deal whose latest edit deletes it is dropped. `closed_won`
-    follows the final stage; `last_updated_at` is the latest edit applied (kept from `deals` when it
-    already has one and no newer edit arrives).
+    Identical repeated update rows count once. The deals' own columns keep their first values; `current_deals`
+    shows them as edited.
     """
     feed = updates.dropDuplicates()
     ids = deals.select("opportunity_id")
-    known = feed.join(ids, "opportunity_id", "left_semi")
+    latest = (feed.join(ids, "opportunity_id", "left_semi").groupBy("opportunity_id")
+              .agg(*[F.max(F.when(F.col(f).isNotNull(), _edit(f))).alias(f"new_{f}") for f in FIELDS],
+                   F.max(_edit("is_deleted")).alias("new_last")))
+
+    def newest(name: str):
+        new = F.col(f"new_{name}")
+        return (F.greatest(F.col(f"applied.{name}"), new) if "applied" in deals.columns else new).alias(name)
+
+    applied = F.struct(*[newest(name) for name in (*FIELDS, "last")])
+    own = [deals[c] for c in deals.columns if c != "applied"]
+    merged = deals.join(latest, "opportunity_id", "left").select(*own, applied.alias("applied"))
     unknown = feed.join(ids, "opportunity_id", "left_anti").withColumn("reason", F.lit("unknown opportunity_id"))
-    last = F.struct(F.col("updated_at").alias("t"), F.col("update_id").alias("u"), F.col("is_deleted").alias("d"))
-    latest = known.groupBy("opportunity_id").agg(
-        *[_latest(f) for f in FIELDS], F.max("updated_at").alias("_updated_at"),
-        F.max(last).getField("d").alias("_deleted"))
-    current = deals.join(latest, "opportunity_id", "left").filter(~F.coalesce(F.col("_deleted"), F.lit(False)))
-    prior_updated = F.col("last_updated_at") if "last_updated_at" in deals.columns else F.lit(None).cast("timestamp_ntz")
-    out = current.select(
-        *[c for c in deals.columns if c not in (*FIELDS, "closed_won", "last_updated_at")],
-        *[F.coalesce(F.col(f"_{f}"), F.col(f)).alias(f) for f in FIELDS],
-        F.greatest(F.col("_updated_at"), prior_updated).alias("last_updated_at"))
-    return out.withColumn("closed_won", F.coalesce(F.col("stage") == F.lit("Closed_Won"), F.lit(False))), unknown
-
-
-def merge_deal_updates(spark: SparkSession, deal_table: str, updates: DataFrame, quarantine: str) -> DataFrame:
-    """Merge `updates` into the Parquet deal table at `deal_table` in place; return the new table.
-
-    The merged state is checkpointed into the session's checkpoint folder first, which cuts its lineage
-    to the old files, so the table can then be overwritten at its own path. Unknown-deal updates are
-    written to `quarantine`.
+    return merged, unknown
+
+
+def current_deals(merged: DataFrame) -> DataFrame:
+    """Deals as their edits leave them, without the deleted ones."""
+    kept = merged.where(~F.coalesce("applied.last.v", F.lit(False)))
+    shown = kept.select(*[c for c in merged.columns if c not in (*FIELDS, "closed_won", "applied")],
+                        *[F.coalesce(f"applied.{f}.v", f).alias(f) for f in FIELDS],
+                        F.col("applied.last.t").alias("last_updated_at"))
+    return shown.withColumn("closed_won", F.coalesce(F.col("stage") == "Closed_Won", F.lit(False)))
+
+
+def _versions(spark: SparkSession, table: str) -> tuple[int, int]:
+    """Numbers of the latest complete version and of the latest begun; 0 for none."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = new_path(table).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    begun = [int(f.getPath().getName()[1:]) for f in fs.listStatus(new_path(table))] if fs.exists(
+        new_path(table)) else []
+    complete = [n for n in begun if fs.exists(new_path(f"{table}/v{n:06d}/deals/_SUCCESS"))]
+    return max(complete, default=0), max(begun, default=0)
+
+
+def merge_deal_updates(spark: SparkSession, table: str, updates: DataFrame,
+                       deals: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Merge `updates` into the deal table; return (current deals, all updates quarantined so far).
+
+    `deals` gives the first version's rows and is needed only where the table does not exist yet.
     """
-    session.checkpoint_dir(spark)
-    deals = spark.read.parquet(deal_table)
+    latest, begun = _versions(spark, table)
+    if latest:
+        deals = spark.read.parquet(f"{table}/v{latest:06d}/deals")
+    elif deals is None:
+        raise ValueError(f"no deal table at {table} and no deals to begin it with")
     merged, unknown = apply_deal_updates(deals, updates)
-    unknown.write.mode("overwrite").parquet(quarantine)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(deal_table)
-    return spark.read.parquet(deal_table)
+    if latest:
+        unknown = unknown.union(spark.read.parquet(f"{table}/v{latest:06d}/quarantine")).distinct()
+    version = f"{table}/v{begun + 1:06d}"
+    unknown.write.parquet(f"{version}/quarantine")
+    merged.write.parquet(f"{version}/deals")  # last: it makes the version complete
+    return current_deals(spark.read.parquet(f"{version}/deals")), spark.read.parquet(f"{version}/quarantine")

@@ -7,6 +7,7 @@ back from the written files rather than by recomputing the analysis.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from funnelspark.operators import cohorts, executive, funnel, reports, revenue,
 from funnelspark.sources import parallel
 
 
+log = logging.getLogger(__name__)
+
+
 class ExtractError(RuntimeError):
     """Some extracts failed; `report` holds every extract's outcome."""
 
@@ -28,7 +32,7 @@ class ExtractError(RuntimeError):
 def write_csv(df: DataFrame, folder: str) -> int:
     """Write `df` as CSV with a header, replacing `folder`; return the data rows written."""
     df.write.mode("overwrite").option("header", True).csv(folder)
-    return df.sparkSession.read.option("header", True).csv(folder).count()
+    return df.sparkSession.read.option("header", True).option("multiLine", True).csv(folder).count()
 
 
 def extract_builders(tables, as_of: _dt.date = settings.DEFAULT_AS_OF) -> dict[str, Callable[[], DataFrame]]:
@@ -58,8 +62,12 @@ def export_extracts(tables, output: str, as_of: _dt.date = settings.DEFAULT_AS_O
     base = output.rstrip("/")
     tasks = {name: (lambda name=name, build=build: write_csv(build(), f"{base}/{name}"))
              for name, build in extract_builders(tables, as_of).items()}
+    results = parallel.run_all(tasks, max_parallel)
+    for name, result in results.items():
+        if isinstance(result, BaseException):
+            log.error("extract %s failed", name, exc_info=result)
     outcomes = [(name, 0, "failed") if isinstance(rows, BaseException) else (name, rows, "ok")
-                for name, rows in parallel.run_all(tasks, max_parallel).items()]
+                for name, rows in results.items()]
     report = spark.createDataFrame(outcomes, "extract string, rows bigint, status string")
     if strict and any(s == "failed" for _, _, s in outcomes):
         raise ExtractError("some extracts failed", report)
@@ -138,7 +146,7 @@ def extract_profile(spark: SparkSession, folder: str, names=EXTRACT_NAMES,
     """
     base = folder.rstrip("/")
     opened = parallel.run_all_or_raise(
-        {name: (lambda name=name: spark.read.option("header", True).csv(f"{base}/{name}")) for name in names},
+        {name: (lambda name=name: spark.read.option("header", True).option("multiLine", True).csv(f"{base}/{name}")) for name in names},
         max_parallel)
     parts = []
     for name, df in opened.items():

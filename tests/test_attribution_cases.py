@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import contacts, journey, opportunities, touchpoints, ts
-from funnelspark.functions.ranking import number_within
+from funnelspark.sources.tables import load_tables
 from funnelspark.operators import attribution, prepare, revenue
 
 D = dt.date
@@ -130,10 +130,25 @@ def test_long_journey_positions_span_slices(spark):
     assert len(got) == n
     assert sorted(r["rn"] for r in got) == list(range(1, n + 1))
     assert all(r["rn"] == r["touchpoint_id"] + 1 and r["n"] == n for r in got)
-    sliced = number_within(t.select("contact_id", "touchpoint_id", "touchpoint_timestamp"), ["contact_id"],
-                           ["touchpoint_timestamp", "touchpoint_id"], slices=8)
-    assert sliced.select(F.spark_partition_id()).distinct().count() > 1
-    by_contact = {}
-    for r in sliced.collect():
-        by_contact.setdefault(r["contact_id"], []).append(r["rn"])
-    assert sorted(by_contact[1]) == list(range(1, n + 1)) and sorted(by_contact[2]) == [1, 2, 3]
+
+
+def test_positions_hold_over_many_partitions(spark, data_dir):
+    """Positions equal a plain row number when the touches span several partitions that are not merged."""
+    t = load_tables(spark, f"{data_dir}/sf0.01")
+    merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = prepare.won_journeys(t.contacts, t.opportunities, t.touchpoints).select(
+            "opportunity_id", "touchpoint_id", "touchpoint_timestamp", "rn", "n").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merging)
+    wins = {r[0] for r in prepare.won_deals(t.contacts, t.opportunities).select("contact_id").collect()}
+    touches = t.touchpoints.select("contact_id", "touchpoint_id").distinct().collect()
+    deals = prepare.won_deals(t.contacts, t.opportunities).count()
+    assert len(got) >= len([x for x in touches if x[0] in wins]) and deals
+    journeys = {}
+    for r in got:
+        journeys.setdefault(r["opportunity_id"], []).append(r)
+    for rows in journeys.values():
+        rows.sort(key=lambda r: (r["touchpoint_timestamp"], r["touchpoint_id"]))
+        assert [(r["rn"], r["n"]) for r in rows] == [(i, len(rows)) for i in range(1, len(rows) + 1)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import opportunities, touchpoints, ts
 from funnelspark import jobs
+from funnelspark.sources.extracts import write_csv
 from funnelspark.sources import deals, extracts, ingest
 from funnelspark.sources.tables import MissingColumnsError, load_tables
 from funnelspark.streaming import touches as touch_streams
@@ -84,19 +85,21 @@ def test_deal_merge_matches_replay_and_is_idempotent(spark, tmp_path):
         (7, 42, "Closed_Won", None, None, None, False, t0),  # unknown deal
     ]
     feed = spark.createDataFrame(rows, schemas.DEAL_UPDATES)
-    table = str(tmp_path / "deals")
-    base.write.parquet(table)
-    merged = {r["opportunity_id"]: r for r in
-              deals.merge_deal_updates(spark, table, feed, str(tmp_path / "q1")).collect()}
-    assert set(merged) == {1, 2}
+    def state(name, parts):
+        for part in parts:
+            merged, unknown = deals.merge_deal_updates(spark, str(tmp_path / name), part, base)
+        return ({r["opportunity_id"]: r.asDict() for r in merged.collect()},
+                sorted(r["update_id"] for r in unknown.collect()))
+
+    merged, unknown = state("whole", [feed])
+    assert set(merged) == {1, 2} and unknown == [7]
     assert (merged[1]["stage"], merged[1]["amount"], merged[1]["win_probability"], merged[1]["closed_won"]) == \
         ("Closed_Won", 15.0, 0.9, True)
     assert merged[2]["amount"] == 55.0 and merged[2]["last_updated_at"] == t0 + dt.timedelta(days=1)
-    assert spark.read.parquet(str(tmp_path / "q1")).select("update_id").collect()[0][0] == 7
-    shuffled = feed.orderBy(F.rand(7))
-    again = {r["opportunity_id"]: r.asDict() for r in
-             deals.merge_deal_updates(spark, table, shuffled, str(tmp_path / "q2")).collect()}
-    assert again == {k: v.asDict() for k, v in merged.items()}
+    newest_first = [feed.where("update_id > 2"), feed.where("update_id <= 2"), feed.orderBy(F.rand(7))]
+    assert state("parts", newest_first) == (merged, unknown)
+    (tmp_path / "whole" / "v000002" / "deals").mkdir(parents=True)  # a merge that broke off
+    assert state("whole", [feed]) == (merged, unknown)
 
 
 def _write_feed(spark, rows, feed):
@@ -133,3 +136,8 @@ def test_touch_stream_survives_restarts(spark, tmp_path):
     # Replaying the last batch after a lost commit rewrites the same partitions instead of adding rows.
     touch_streams.append_new_touches(table)(touchpoints(spark, parts[1]), 1)
     assert touch_streams.read_touch_table(spark, table).count() == 3
+
+
+def test_csv_rows_with_line_breaks_count_once(spark, tmp_path):
+    df = spark.createDataFrame([("first\nsecond", 1), ("plain", 2)], "name string, n int")
+    assert write_csv(df, str(tmp_path / "csv")) == 2
