@@ -522,3 +522,12 @@ def extract_profile(spark: SparkSession, path: str, folder: str | None = None) -
         folder = session.scratch_folder(spark, "extracts")
         extracts.export_extracts(_t(spark, path), folder, strict=True)
     return extracts.extract_profile(spark, folder)
+
+
+def campaign_budget_pacing(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return revenue.campaign_budget_pacing(t.campaigns, t.touchpoints, AS_OF)
+
+
+def lead_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    return quality.lead_duplicates(_t(spark, path).contacts)

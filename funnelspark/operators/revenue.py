@@ -124,3 +124,27 @@ def top_campaigns_linear(contacts: DataFrame, opportunities: DataFrame, touchpoi
                                          F.count_distinct("contact_id").alias("contacts"))
     return (agg.orderBy(F.col("_rev").desc(), F.col("campaign_name").asc_nulls_last()).limit(k)
             .select("campaign_name", rounded("_rev", 0).alias("attributed_revenue"), "contacts"))
+
+
+def campaign_budget_pacing(campaigns: DataFrame, touchpoints: DataFrame, as_of: _dt.date,
+                           margin: float = 0.1) -> DataFrame:
+    """Per campaign: budget against touch spend up to `as_of`, and whether it is spent too fast or too slowly.
+
+    The expected spend is the budget's share of the campaign's days gone by; a campaign is on track within
+    `margin` of it. Without a budget or an end date there is none, and only a spend above the budget is flagged.
+    """
+    until = F.lit(as_of)
+    touches = prepare.distinct_touches(touchpoints).where(F.to_date(prepare.TS) <= until)
+    spent = touches.groupBy("campaign_id").agg(F.sum(F.coalesce("cost", F.lit(0.0))).alias("spent"))
+    start, end, budget = F.col("start_date"), F.col("end_date"), F.col("budget")
+    elapsed = (F.when(until >= end, 1.0).when(end.isNotNull() & (until <= start), 0.0)
+               .otherwise(F.datediff(until, start) / F.datediff(end, start)))
+    rows = campaigns.join(spent, "campaign_id", "left").select(
+        "campaign_id", "campaign_name", "budget", F.coalesce("spent", F.lit(0.0)).alias("spend"),
+        (budget * elapsed).alias("expected_spend"),
+        F.greatest(F.datediff(end, until), F.when(end.isNotNull(), 0)).alias("days_left"))
+    spend, expected = F.col("spend"), F.col("expected_spend")
+    pacing = (F.when(spend > (1 + margin) * expected, "over").when(spend < (1 - margin) * expected, "under")
+              .when(expected.isNotNull(), "on_track").when(spend > budget, "over").otherwise("unknown"))
+    return rows.select("campaign_id", "campaign_name", "budget", "spend", ratio("spend", "budget").alias("budget_used"),
+                       "expected_spend", "days_left", pacing.alias("pacing"))
