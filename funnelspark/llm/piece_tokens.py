@@ -54,8 +54,31 @@ def load_pieces(model_file: str) -> Pieces:
 
 
 def join_word(word: str, pieces: Pieces) -> list[int]:
-    """Ids of one word. A heap of possible joins keeps very long words near linear time."""
-    ranks, parts = pieces.ranks, list(word)
+    """Ids of one word: characters without a piece become the ids of their bytes."""
+    ids = []
+    for part in (join_short if len(word) <= 32 else join_long)(word, pieces.ranks):
+        ids += [pieces.ids[part]] if part in pieces.ids else [pieces.first_byte + b for b in part.encode(
+            "utf-8", "replace")]
+    return ids
+
+
+def join_short(word: str, ranks: dict[str, int]) -> list[str]:
+    none = len(ranks)
+    parts = list(word)
+    joins = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+    while joins and (best := min(joins)) < none:
+        i = joins.index(best)
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        del joins[i]
+        for k in (i - 1, i):
+            if 0 <= k < len(joins):
+                joins[k] = ranks.get(parts[k] + parts[k + 1], none)
+    return parts
+
+
+def join_long(word: str, ranks: dict[str, int]) -> list[str]:
+    """The same with a heap of possible joins, which keeps very long words near linear time."""
+    parts = list(word)
     after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
     joins = [(ranks[a + b], i, a + b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]
     heapify(joins)
@@ -71,12 +94,25 @@ def join_word(word: str, pieces: Pieces) -> list[int]:
             right = after[left] if left >= 0 else len(parts)
             if right < len(parts) and (union := parts[left] + parts[right]) in ranks:
                 heappush(joins, (ranks[union], left, union))
-    ids = []
-    for part in parts:
-        if part is not None:
-            ids += [pieces.ids[part]] if part in pieces.ids else [pieces.first_byte + b for b in part.encode(
-                "utf-8", "replace")]
-    return ids
+    return [part for part in parts if part is not None]
+
+
+class WordIds(dict):
+    """The ids of words as 32-bit integers in bytes; a word is joined when first asked for.
+
+    Holds the common words and at most `limit` words in all, so that a task's memory stays bounded.
+    """
+
+    def __init__(self, common: dict[str, bytes], pieces: Pieces, limit: int = 400_000):
+        super().__init__(common)
+        self.common, self.pieces, self.limit = common, pieces, limit
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+            self.update(self.common)
+        ids = self[word] = np.array(join_word(word, self.pieces), np.int32).tobytes()
+        return ids
 
 
 def words_of(text: Column) -> Column:
@@ -135,19 +171,12 @@ def encode(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id
 
     @F.pandas_udf("array<int>")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own, known = shared.value
-        rare: dict[str, list[int]] = {}
+        pieces, common = shared.value
+        known = WordIds({word: np.array(ids, np.int32).tobytes() for word, ids in common.items()}, pieces)
 
         def one(text: str | None) -> np.ndarray:
-            ids: list[int] = []
-            for word in re.findall(WORD, SPACE + text.replace(" ", SPACE)) if text else ():
-                found = known.get(word) or rare.get(word)
-                if found is None:
-                    if len(rare) >= 500_000:
-                        rare.clear()
-                    found = rare[word] = join_word(word, own)
-                ids += found
-            return np.array(ids, np.int32)
+            words = re.findall(WORD, SPACE + text.replace(" ", SPACE)) if text else []
+            return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
         for texts in batches:
             yield pd.Series([one(text) for text in texts], dtype=object)
