@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,17 +34,3 @@ def months_between_keys(later: Column | str, earlier: Column | str) -> Column:
 def week_monday(d: Column | str) -> Column:
     """Monday of the ISO week holding the date."""
     return F.date_trunc("week", _c(d)).cast("date")
-
-
-def as_date(value: _dt.date | str | None, default: _dt.date) -> _dt.date:
-    """A `datetime.date` from a date, an ISO string or None (then `default`)."""
-    if value is None:
-        return default
-    if isinstance(value, _dt.date):
-        return value
-    return _dt.date.fromisoformat(str(value))
-
-
-def day_of(ts: Column | str) -> Column:
-    """Calendar day of a timestamp."""
-    return F.to_date(_c(ts))

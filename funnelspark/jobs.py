@@ -12,8 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelspark import session, settings
-from funnelspark.operators import (attribution, cohorts, executive, funnel, prepare, quality, reports,
-                                   revenue, velocity)
+from funnelspark.operators import (attribution, cohorts, deal_walk, executive, funnel, leads, prepare, quality,
+                                   reports, revenue, scenarios, velocity)
 from funnelspark.plans import runs
 from funnelspark.plans.longform import sections_to_long
 from funnelspark.sources.tables import load_tables
@@ -531,3 +531,58 @@ def campaign_budget_pacing(spark: SparkSession, path: str) -> DataFrame:
 
 def lead_duplicates(spark: SparkSession, path: str) -> DataFrame:
     return quality.lead_duplicates(_t(spark, path).contacts)
+
+
+# ------------------------------------------------------------------------------- further attribution and leads
+
+def attribution_scenarios(spark: SparkSession, path: str, models=scenarios.SCENARIOS) -> DataFrame:
+    return scenarios.attribution_scenarios(*_cot(spark, path), models)
+
+
+def account_attribution(spark: SparkSession, path: str) -> DataFrame:
+    return scenarios.account_attribution(*_cot(spark, path))
+
+
+def markov_attribution(spark: SparkSession, path: str) -> DataFrame:
+    return scenarios.markov_attribution(*_cot(spark, path))
+
+
+def attribution_refresh(spark: SparkSession, path: str, previous: _dt.datetime = _dt.datetime(2025, 12, 1),
+                        current: _dt.datetime = _dt.datetime(2026, 1, 1), output: str | None = None) -> DataFrame:
+    """Channel credit refreshed with what arrived since `previous`, also written to the new folder `output`."""
+    t = _t(spark, path)
+    credit = scenarios.attribution_refresh(t.contacts, t.opportunities, t.deal_updates, t.touchpoints, previous, current)
+    return session.stored(credit, output or session.scratch_folder(spark, "attribution_refresh"))
+
+
+def _filter_extract(extract: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Store the extract as a table and as CSV with a header in the new folder `output`; return the table."""
+    output = output or session.scratch_folder(extract.sparkSession, name)
+    table = session.stored(extract, f"{output}/table")
+    table.write.option("header", True).csv(f"{output}/csv")
+    return table
+
+
+def attribution_filter_extract(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    extract = scenarios.attribution_filter_extract(*_cot(spark, path), _t(spark, path).campaigns)
+    return _filter_extract(extract, output, "attribution_filter_extract")
+
+
+def funnel_filter_extract(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    t = _t(spark, path)
+    return _filter_extract(leads.funnel_filter_extract(t.accounts, t.contacts, t.opportunities), output,
+                           "funnel_filter_extract")
+
+
+def lead_scores(spark: SparkSession, path: str) -> DataFrame:
+    return leads.lead_scores(*_cot(spark, path), session.scratch_folder(spark, "conversion_features"))
+
+
+def merge_duplicate_leads(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """One lead per person; the tables under the surviving ids are written to the new folder `output`."""
+    return leads.merge_duplicate_leads(*_cot(spark, path), output or session.scratch_folder(spark, "merged_leads"))
+
+
+def monthly_deal_walk(spark: SparkSession, path: str, last_month: _dt.date = _dt.date(2025, 12, 1)) -> DataFrame:
+    t = _t(spark, path)
+    return deal_walk.monthly_deal_walk(t.opportunities, t.deal_updates, last_month)

@@ -30,12 +30,13 @@ FEATURES = ("touch_count", "distinct_channels", "paid_search", "events", "webina
 
 
 def channel_journeys(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame,
-                     post_conversion: str = "clamp", half_life: float = settings.HALF_LIFE_DAYS) -> DataFrame:
+                     post_conversion: str = "clamp", half_life: float = settings.HALF_LIFE_DAYS,
+                     position_weights: Sequence[float] = settings.POSITION_WEIGHTS) -> DataFrame:
     """Weighted (deal, channel, day) cells of every won journey."""
     deals = prepare.won_deals(contacts, opportunities)
     touches = prepare.touches_of(deals, touchpoints)
     return prepare.journey_cells(deals, touches, ("channel",), half_life=half_life,
-                                 post_conversion=post_conversion)
+                                 post_conversion=post_conversion, position_weights=position_weights)
 
 
 def credit_by_channel(cells: DataFrame, models: Sequence[str] = tuple(RULE_WEIGHTS)) -> DataFrame:
@@ -82,9 +83,11 @@ def time_decay(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataF
     return _rule_model("time_decay", contacts, opportunities, touchpoints, half_life)
 
 
-def position_based(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame) -> DataFrame:
-    """40 % each to first and last touch, 20 % spread over the middle (1 and 2 touches split evenly)."""
-    return _rule_model("position_based", contacts, opportunities, touchpoints)
+def position_based(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame,
+                   weights: Sequence[float] = settings.POSITION_WEIGHTS) -> DataFrame:
+    """By default 40 % each to first and last touch, 20 % spread over the middle (1 and 2 touches split evenly)."""
+    cells = channel_journeys(contacts, opportunities, touchpoints, position_weights=weights)
+    return credit_by_channel(cells, ["position_based"])
 
 
 def rule_based_models(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame) -> DataFrame:

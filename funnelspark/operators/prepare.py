@@ -92,20 +92,45 @@ def first_touch_channel(touchpoints: DataFrame) -> DataFrame:
 def won_deals(contacts: DataFrame, opportunities: DataFrame, anchor: str = "opportunity_date") -> DataFrame:
     """Won deals whose primary contact has a conversion day.
 
-    Columns: opportunity_id, contact_id, amount (NULL as 0), conv_date (the contact's `anchor` date),
-    closed_date. A contact with two won deals gives two rows; credit is split per deal.
+    Columns: opportunity_id, contact_id, amount (NULL as 0), close_date (the deal's), conv_date (the contact's
+    `anchor` date), closed_date (the contact's). A contact with two won deals gives two rows; credit is split per deal.
     """
     deals = (opportunities.filter(F.col("closed_won"))
              .select("opportunity_id", F.col("primary_contact_id").alias("contact_id"),
-                     F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount")))
+                     F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount"), "close_date"))
     anchors = (contacts.filter(F.col(anchor).isNotNull())
                .select("contact_id", F.col(anchor).alias("conv_date"), "closed_date"))
     return deals.join(anchors, "contact_id")
 
 
+def position_weight(weights: Sequence[float], n: Column, touches: Column, has_first: Column,
+                    has_last: Column) -> Column:
+    """Position-based weight of `touches` of a journey's `n`, of which one may be its first and one its last.
+
+    `weights` are those of the first touch, the last one and all between. Two touches split by the first two weights
+    (evenly if both are 0), a single touch gets everything.
+    """
+    first, last, middle = weights
+    share = first / (first + last) if first + last else 0.5
+    return (F.when(n == 1, F.lit(1.0))
+            .when(n == 2, F.lit(share) * has_first + F.lit(1 - share) * has_last)
+            .otherwise(F.lit(float(first)) * has_first + F.lit(float(last)) * has_last
+                       + F.lit(float(middle)) / (n - 2) * (touches - has_first - has_last)))
+
+
+def day_cells(touches: DataFrame, dims: Sequence[str] = ("channel",)) -> DataFrame:
+    """Touches counted per (contact, dims, day), with their cost and the journey order of the first and last."""
+    return (touches.groupBy("contact_id", *dims, F.to_date(TS).alias("day"))
+            .agg(F.count(F.lit(1)).alias("touches"),
+                 F.min(touch_key()).alias("first_key"),
+                 F.max(touch_key()).alias("last_key"),
+                 F.sum(F.coalesce(F.col("cost"), F.lit(0.0))).alias("cost")))
+
+
 def journey_cells(deals: DataFrame, touches: DataFrame, dims: Sequence[str] = ("channel",),
                   half_life: float = settings.HALF_LIFE_DAYS, post_conversion: str = "clamp",
-                  touch_filter: Column | None = None) -> DataFrame:
+                  touch_filter: Column | None = None,
+                  position_weights: Sequence[float] = settings.POSITION_WEIGHTS) -> DataFrame:
     """Per-deal touch credit weights, one row per (deal, dims, touch day).
 
     `touches` must hold one row per touch (see `distinct_touches`). Every touch of one cell shares its
@@ -116,15 +141,11 @@ def journey_cells(deals: DataFrame, touches: DataFrame, dims: Sequence[str] = ("
 
     `post_conversion` sets how touches after the conversion day weigh under time decay: 'clamp' counts
     them as age 0, 'exclude' drops them before anything is weighed, 'signed' lets them weigh more.
-    `touch_filter` keeps only matching touches, before weighing.
+    `touch_filter` keeps only matching touches, before weighing. `position_weights`: see `position_weight`.
     """
     dims = list(dims)
     t = touches if touch_filter is None else touches.filter(touch_filter)
-    cells = (t.groupBy("contact_id", *dims, F.to_date(TS).alias("day"))
-             .agg(F.count(F.lit(1)).alias("touches"),
-                  F.min(touch_key()).alias("first_key"),
-                  F.max(touch_key()).alias("last_key"),
-                  F.sum(F.coalesce(F.col("cost"), F.lit(0.0))).alias("cost")))
+    cells = day_cells(t, dims)
     j = deals.join(cells, "contact_id").withColumn("age", F.datediff("conv_date", "day"))
     if post_conversion == "exclude":
         j = j.filter(F.col("age") >= 0)
@@ -149,10 +170,7 @@ def journey_cells(deals: DataFrame, touches: DataFrame, dims: Sequence[str] = ("
     nf = F.col("has_first").cast("double")
     nl = F.col("has_last").cast("double")
     n = F.col("n").cast("double")
-    position = (F.when(n == 1, F.lit(1.0))
-                .when(n == 2, F.lit(0.5) * F.col("touches"))
-                .otherwise(F.lit(0.4) * nf + F.lit(0.4) * nl
-                           + F.lit(0.2) / (n - 2) * (F.col("touches") - nf - nl)))
+    position = position_weight(position_weights, n, F.col("touches"), nf, nl)
     return (j.withColumn("w_first", nf)
             .withColumn("w_last", nl)
             .withColumn("w_linear", F.col("touches") / n)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the analyses are designed for: adaptive execution re-plans joins at run time (a side that
 # turns out small is broadcast, otherwise the shuffle join stays), coalesces small shuffle partitions
@@ -112,10 +111,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path of a `file:` or plain path, None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """`df` written once as Parquet to `folder`, which must not exist yet, and read back from there."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

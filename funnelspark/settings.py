@@ -78,5 +78,7 @@ REVENUE_TIERS = ((50, "Under_1M"), (500, "1M_10M"), (5000, "10M_100M"), (None, "
 ICP_TIERS = ((70, "High"), (40, "Medium"), (None, "Low"))
 
 HALF_LIFE_DAYS = 7.0
+# Position-based credit of the first touch, the last one and all between.
+POSITION_WEIGHTS = (0.4, 0.4, 0.2)
 MIN_POSITIVE_CONVERSIONS = 10
 DEFAULT_AS_OF = _dt.date(2026, 1, 15)
