@@ -34,11 +34,11 @@ def tree_of(rows: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
     return nodes, np.stack([low[k] for k in range(len(nodes))]), np.stack([high[k] for k in range(len(nodes))])
 
 
-def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Integer matrix product; by floating point where that is exact, which is many times as fast."""
-    if np.abs(a).max(initial=0) * float(np.abs(b).max(initial=0)) * a.shape[-1] < 2 ** 52:
-        return a.astype(np.float64) @ b.astype(np.float64)
-    return a.astype(object) @ b.astype(object)
+def multipliable(rows: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as floating point where their products are exact in it, which is many times as fast; else as Python ints."""
+    largest = float(np.abs(rows).max(initial=0)) * float(np.abs(queries).max(initial=0)) * rows.shape[-1]
+    kind = np.float64 if largest < 2 ** 52 else object
+    return rows.astype(kind), queries.astype(kind)
 
 
 def search(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, k: int):
@@ -48,19 +48,25 @@ def search(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np
     score so far, which starts at the floor.
     """
     nodes, low, high = tree_of(rows)
-    bounds = product(np.maximum(queries, 0), high.T) + product(np.minimum(queries, 0), low.T)
+    rows, queries = multipliable(rows, queries)
+    low, high = low.astype(rows.dtype), high.astype(rows.dtype)
+    bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    leaves = {at: (ids[node], rows[node]) for at, node in enumerate(nodes) if not isinstance(node, tuple)}
     for query, own, floor, bound in zip(queries, query_ids, floors, bounds):
         best_ids, best = np.empty(0, ids.dtype), np.empty(0, bound.dtype)
         heap = [(-bound[0], 0)]
         while heap and -heap[0][0] >= floor:
-            node = nodes[heappop(heap)[1]]
-            if isinstance(node, tuple):
-                for child in node:
+            at = heappop(heap)[1]
+            if at not in leaves:
+                for child in nodes[at]:
                     heappush(heap, (-bound[child], child))
                 continue
-            scores = product(rows[node], query)
-            good = (scores >= floor) & (ids[node] != own)
-            best_ids, best = np.r_[best_ids, ids[node][good]], np.r_[best, scores[good]]
+            leaf_ids, leaf = leaves[at]
+            scores = leaf @ query
+            good = np.flatnonzero((scores >= floor) & (leaf_ids != own))
+            if not len(good):
+                continue
+            best_ids, best = np.concatenate([best_ids, leaf_ids[good]]), np.concatenate([best, scores[good]])
             if len(best) >= k:
                 order = np.lexsort((best_ids, -best))[:k]
                 best_ids, best = best_ids[order], best[order]
