@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 SPACE = "▁"
 # A word: blanks, then either letters or digits and signs. U+0080 to U+00BF and U+2000 to U+2BFF count as signs.
@@ -56,28 +57,14 @@ def load_pieces(model_file: str) -> Pieces:
 def join_word(word: str, pieces: Pieces) -> list[int]:
     """Ids of one word: characters without a piece become the ids of their bytes."""
     ids = []
-    for part in (join_short if len(word) <= 32 else join_long)(word, pieces.ranks):
+    for part in join_parts(word, pieces.ranks):
         ids += [pieces.ids[part]] if part in pieces.ids else [pieces.first_byte + b for b in part.encode(
             "utf-8", "replace")]
     return ids
 
 
-def join_short(word: str, ranks: dict[str, int]) -> list[str]:
-    none = len(ranks)
-    parts = list(word)
-    joins = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-    while joins and (best := min(joins)) < none:
-        i = joins.index(best)
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        del joins[i]
-        for k in (i - 1, i):
-            if 0 <= k < len(joins):
-                joins[k] = ranks.get(parts[k] + parts[k + 1], none)
-    return parts
-
-
-def join_long(word: str, ranks: dict[str, int]) -> list[str]:
-    """The same with a heap of possible joins, which keeps very long words near linear time."""
+def join_parts(word: str, ranks: dict[str, int]) -> list[str]:
+    """The word's final parts, with a heap of possible joins, which keeps very long words near linear time."""
     parts = list(word)
     after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
     joins = [(ranks[a + b], i, a + b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]
@@ -97,20 +84,81 @@ def join_long(word: str, ranks: dict[str, int]) -> list[str]:
     return [part for part in parts if part is not None]
 
 
+class ManyWords:
+    """Joins many short words at the same time, one join per word and step, by the same rule as `join_parts`.
+
+    Pieces are numbered in the order of `pieces.ids`; the number after the last stands for "no piece".
+    """
+
+    LONGEST = 16
+
+    def __init__(self, pieces: Pieces):
+        number = {piece: i for i, piece in enumerate(pieces.ids)}
+        self.none = len(number)
+        self.ids = np.array([*pieces.ids.values(), -1], np.int32)
+        self.ranks = np.array([*(pieces.ranks[p] for p in number), self.none], np.int32)
+        self.of_character = np.full(0x110000, self.none, np.int32)
+        for piece, i in number.items():
+            if len(piece) == 1:
+                self.of_character[ord(piece)] = i
+        pairs = sorted((number[piece[:k]] * (self.none + 1) + number[piece[k:]], i) for piece, i in number.items()
+                       for k in range(1, len(piece)) if piece[:k] in number and piece[k:] in number)
+        self.pairs, self.unions = np.array([*pairs, (np.iinfo(np.int64).max, self.none)], np.int64).T.copy()
+
+    def union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left.astype(np.int64) * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.unions[at], self.none).astype(np.int32)
+
+    def join(self, words: list[str]) -> dict[str, bytes]:
+        """Ids, as 32-bit integers in bytes, of the words of at most LONGEST characters that all have pieces."""
+        words = [word for word in words if len(word) <= self.LONGEST]
+        if not words:
+            return {}
+        codes = np.array(words, f"U{self.LONGEST + 2}").view(np.uint32).reshape(len(words), -1)
+        parts = self.of_character[codes]
+        whole = (parts < self.none).sum(axis=1) == np.fromiter(map(len, words), int, len(words))
+        parts, words = parts[whole], [word for word, own in zip(words, whole) if own]
+        rows, now, column = np.arange(len(words)), parts, np.arange(parts.shape[1] - 1)
+        unions = self.union(now[:, :-1], now[:, 1:])
+        while len(rows):
+            best = self.ranks[unions].argmin(axis=1)
+            union = unions[np.arange(len(rows)), best]
+            more = union < self.none
+            parts[rows[~more]] = now[~more]
+            rows, now, unions, best, union = (x[more] for x in (rows, now, unions, best, union))
+            each = np.arange(len(rows))
+            # The right one of the two parts goes, and all that follows moves up.
+            moved = column + (column > best[:, None])
+            now[:, :-1] = np.take_along_axis(now, moved, axis=1)
+            now[each, best] = union
+            unions[:, :-1] = np.take_along_axis(unions, moved[:, :-1], axis=1)
+            unions[each, best] = self.union(union, now[each, best + 1])
+            left = np.maximum(best - 1, 0)
+            unions[each, left] = np.where(best > 0, self.union(now[each, left], union), unions[each, left])
+        real = parts < self.none
+        ids, ends = self.ids[parts[real]].tobytes(), 4 * np.cumsum(real.sum(axis=1))
+        return {word: ids[start:end] for word, start, end in zip(words, [0, *ends[:-1].tolist()], ends.tolist())}
+
+
 class WordIds(dict):
     """The ids of words as 32-bit integers in bytes; a word is joined when first asked for.
 
-    Holds the common words and at most `limit` words in all, so that a task's memory stays bounded.
+    Holds the common words and about `limit` words in all, so that a task's memory stays bounded.
     """
 
-    def __init__(self, common: dict[str, bytes], pieces: Pieces, limit: int = 400_000):
+    def __init__(self, common: dict[str, bytes], pieces: Pieces, many: ManyWords, limit: int = 200_000):
         super().__init__(common)
-        self.common, self.pieces, self.limit = common, pieces, limit
+        self.common, self.pieces, self.many, self.limit = common, pieces, many, limit
 
-    def __missing__(self, word: str) -> bytes:
+    def learn(self, words: Iterable[str]) -> None:
+        """Join all new words among `words` at the same time."""
         if len(self) >= self.limit:
             self.clear()
             self.update(self.common)
+        self.update(self.many.join([word for word in set(words) if word not in self]))
+
+    def __missing__(self, word: str) -> bytes:
         ids = self[word] = np.array(join_word(word, self.pieces), np.int32).tobytes()
         return ids
 
@@ -150,12 +198,15 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return own.select("word", ids.alias("ids"))
 
 
-def common_word_ids(docs: DataFrame, pieces: Pieces, text_col: str, common_words: int) -> dict[str, list[int]]:
-    """Ids of at most `common_words` words of up to 40 characters, the commonest of all documents."""
+def common_word_ids(docs: DataFrame, pieces: Pieces, text_col: str, common_words: int) -> dict[str, bytes]:
+    """Ids of at most `common_words` words of up to 40 characters, the commonest of all documents.
+
+    As everywhere in this module's dictionaries, they are 32-bit integers in bytes.
+    """
     counts = (docs.select(F.explode(words_of(F.col(text_col))).alias("word")).where(F.length("word") <= 40)
               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(common_words))
     found = encode_words(counts.select("word"), pieces).toPandas()
-    return {word: list(ids) for word, ids in zip(found["word"], found["ids"]) if -1 not in ids}
+    return {word: np.array(ids, np.int32).tobytes() for word, ids in zip(found["word"], found["ids"]) if -1 not in ids}
 
 
 def encode(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -167,34 +218,29 @@ def encode(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id
     """
     spark = docs.sparkSession
     pieces = load_pieces(model_file or default_model())
-    shared = spark.sparkContext.broadcast((pieces, common_word_ids(docs, pieces, text_col, common_words)))
+    common = common_word_ids(docs, pieces, text_col, common_words)
+    shared = spark.sparkContext.broadcast((common, pieces, ManyWords(pieces)))
 
     @F.pandas_udf("array<int>")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, common = shared.value
-        known = WordIds({word: np.array(ids, np.int32).tobytes() for word, ids in common.items()}, pieces)
+        known = WordIds(*shared.value)
 
-        def one(text: str | None) -> np.ndarray:
-            words = re.findall(WORD, SPACE + text.replace(" ", SPACE)) if text else []
-            return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
-
-        for texts in batches:
-            yield pd.Series([one(text) for text in texts], dtype=object)
+        for texts in (batch[at:at + 64] for batch in batches for at in range(0, len(batch), 64)):
+            words = [re.findall(WORD, SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+            known.learn(chain.from_iterable(words))
+            yield pd.Series([np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32) for own in words],
+                            dtype=object)
 
     return docs.select(F.col(id_col).alias("id"), ids_of(text_col).alias("ids"))
 
 
-def decoder(spark: SparkSession, model_file: str | None = None):
-    """A column function ids -> text. It restores every encoded text, but for the mark U+2581, which becomes a blank.
+def decode(ids: Column, model_file: str | None = None) -> Column:
+    """The text of a column of token ids, without its encoder's leading blank.
 
-    No ids, or null, give an empty text; bytes that are no UTF-8 become replacement characters.
+    It restores every encoded text, but for the mark U+2581, which becomes a blank. No ids, or null, give an empty
+    text; bytes that are no UTF-8 become replacement characters.
     """
-    shared = spark.sparkContext.broadcast(load_pieces(model_file or default_model()).texts)
-
-    @F.pandas_udf("string")
-    def text_of(ids: pd.Series) -> pd.Series:
-        texts = shared.value
-        return pd.Series([b"".join([texts[i] for i in own]).decode("utf-8", "replace")[1:] if own is not None else ""
-                          for own in ids], dtype=object)
-
-    return text_of
+    # The bytes of every id in hexadecimal, folded into one constant array of the plan.
+    texts = F.split(F.lit(" ".join(text.hex() for text in load_pieces(model_file or default_model()).texts)), " ")
+    joined = F.unhex(F.array_join(F.transform(ids, lambda i: F.get(texts, i)), ""))
+    return F.coalesce(F.substr(F.make_valid_utf8(joined.cast("string")), F.lit(2)), F.lit(""))

@@ -47,7 +47,7 @@ def tokenize_documents(spark: SparkSession, path: str) -> DataFrame:
     encoded = piece_tokens.encode(docs.select(F.struct("doc_id", "text").alias("own"), "text"), id_col="own")
     text = F.translate(F.coalesce("id.text", F.lit("")), piece_tokens.SPACE, " ")
     return encoded.select("id.doc_id", F.size("ids").alias("n_tokens"), F.col("ids").alias("token_ids"),
-                          (piece_tokens.decoder(spark)("ids") == text).alias("restored"))
+                          (piece_tokens.decode(F.col("ids")) == text).alias("restored"))
 
 
 def dedup_vectors(spark: SparkSession, path: str) -> DataFrame:

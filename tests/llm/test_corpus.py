@@ -87,8 +87,11 @@ def test_tokens_equal_the_library(spark):
     encoded = piece_tokens.encode(docs(spark, texts))
     ids = {k: list(v) for k, v in by_id(encoded, "id", "ids").items()}
     assert ids == {i: model.encode(t or "") for i, t in enumerate(texts)}
-    restored = by_id(encoded.select("id", piece_tokens.decoder(spark)("ids").alias("text")), "id", "text")
+    restored = by_id(encoded.select("id", piece_tokens.decode(F.col("ids")).alias("text")), "id", "text")
     assert restored == {i: t or "" for i, t in enumerate(texts)}
+    blank, lone = (piece_tokens.load_pieces(piece_tokens.default_model()).first_byte + b for b in b" \xe6")
+    odd = spark.createDataFrame([(None,), ([],), ([blank, lone],)], "ids array<int>")
+    assert [r[0] for r in odd.select(piece_tokens.decode(F.col("ids"))).collect()] == ["", "", "\ufffd"]
 
 
 def test_vector_groups_equal_all_pairs(spark):
