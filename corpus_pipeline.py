@@ -34,10 +34,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    copies = found.where("id != component").select(F.col("id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """Keep one document of each group of near-duplicates: that with the smallest id, once if its row is repeated.
+
+    Documents are told apart by id and text, so different texts under one id are judged on their own.
+    """
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("key"), "text",
+                       F.struct(*docs.columns).alias("row"))
+    found = simhash.near_duplicates(rows.select("key", "text"), shingle=4, max_bits=4, id_col="key")
+    judged = written(found.groupBy("id").agg(F.bool_and(F.col("id") == F.col("component")).alias("first"),
+                                             F.count("*").alias("times")).where("not first or times > 1"), "copies")
+    single = rows.join(judged, rows["key"] == judged["id"], "left_anti")
+    repeated = rows.join(judged.where("first"), rows["key"] == judged["id"], "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,3 +20,14 @@ def test_empty_corpus(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, data_dir)
     assert docs.count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    # Texts are made up for the test. Id 2 stands for a copy and for a text of its own; id 1 has a repeated row.
+    one, two, three = ("alpha beta gamma delta", "red green blue black white", "north south east west up down")
+    rows = [(1, one, "a"), (1, one, "a"), (2, one, "b"), (2, two, "c"), (3, two, "d"),
+            (None, three, "e"), (5, three, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["key"] for r in kept.collect()) == ["a", "c", "e"]
