@@ -112,10 +112,14 @@ class ManyWords:
 
     def join(self, words: list[str]) -> dict[str, bytes]:
         """Ids, as 32-bit integers in bytes, of the words of at most LONGEST characters that all have pieces."""
-        words = [word for word in words if len(word) <= self.LONGEST]
-        if not words:
-            return {}
-        codes = np.array(words, f"U{self.LONGEST + 2}").view(np.uint32).reshape(len(words), -1)
+        words = sorted((word for word in words if len(word) <= self.LONGEST), key=len)
+        found = {}
+        for at in range(0, len(words), 1024):  # words of like length together, so that rows are hardly padded
+            found |= self._join_block(words[at:at + 1024])
+        return found
+
+    def _join_block(self, words: list[str]) -> dict[str, bytes]:
+        codes = np.array(words, f"U{len(words[-1]) + 2}").view(np.uint32).reshape(len(words), -1)
         parts = self.of_character[codes]
         whole = (parts < self.none).sum(axis=1) == np.fromiter(map(len, words), int, len(words))
         parts, words = parts[whole], [word for word, own in zip(words, whole) if own]
@@ -129,10 +133,10 @@ class ManyWords:
             rows, now, unions, best, union = (x[more] for x in (rows, now, unions, best, union))
             each = np.arange(len(rows))
             # The right one of the two parts goes, and all that follows moves up.
-            moved = column + (column > best[:, None])
-            now[:, :-1] = np.take_along_axis(now, moved, axis=1)
+            follows = column > best[:, None]
+            now[:, :-1] = np.where(follows, now[:, 1:], now[:, :-1])
             now[each, best] = union
-            unions[:, :-1] = np.take_along_axis(unions, moved[:, :-1], axis=1)
+            unions[:, :-1] = np.where(follows[:, :-1], unions[:, 1:], unions[:, :-1])
             unions[each, best] = self.union(union, now[each, best + 1])
             left = np.maximum(best - 1, 0)
             unions[each, left] = np.where(best > 0, self.union(now[each, left], union), unions[each, left])
