@@ -5,6 +5,7 @@ Only built-in column functions are used, and each document is handled within its
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -38,6 +39,26 @@ def iban_valid(value: Column) -> Column:
     return remainder == 1
 
 
+# Length of an IBAN by country, where all that follows the country is digits, and where letters may stand in it too.
+IBAN_DIGITS = """AE23 AT20 BA20 BE16 BI27 CR22 CZ24 DE22 DJ27 DK18 EE20 EG29 ES24 FI18 FO18 GL18 HR21 HU28 IL23 IS26 LT20
+    LY25 ME22 MN20 MR27 NO15 PL28 PT25 RS22 SD18 SE24 SI19 SK24 SO23 ST25 TL23 TN24 VA22 XK20"""
+IBAN_MIXED = """AD24 AL28 AO25 AZ28 BF28 BG22 BH22 BJ28 BR29 BY28 CF27 CG27 CH21 CI28 CM27 CV25 CY28 DO28 DZ26 FK18 FR27
+    GA27 GB22 GE22 GI23 GQ27 GR27 GT28 GW25 HN28 IE22 IQ23 IR26 IT27 JO30 KM27 KW30 KZ20 LB28 LC32 LI21 LU20 LV21 MA28
+    MC27 MD24 MG27 MK19 ML28 MT31 MU30 MZ25 NE28 NI28 NL18 OM23 PK24 PS29 QA29 RO24 RU33 SA24 SC31 SM27 SN28 SV28 TD27
+    TG28 TR26 UA29 VG24 YE30"""
+
+
+def iban_pattern() -> str:
+    """An IBAN ends where its country's length says, whatever word or number follows it."""
+    countries = defaultdict(list)
+    for listed, sign in ((IBAN_DIGITS, "[0-9]"), (IBAN_MIXED, "[A-Z0-9]")):
+        for entry in listed.split():
+            countries[sign, int(entry[2:])].append(entry[:2])
+    forms = "|".join(rf"(?:{'|'.join(own)})[0-9]{{2}}(?:\x20?{sign}){{{length - 4}}}"
+                     for (sign, length), own in countries.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{forms})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """`hint` and a match of `sign` must occur in a text for `pattern` to match it; `score` counts for a valid span, `near` is added when
@@ -69,7 +90,7 @@ BASE_KINDS = (
          r"\b(?:phone|call|tel|mobile)\b", 0.3),
 )
 MORE_KINDS = (
-    Kind("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", iban_valid, 0.8,
+    Kind("iban", "", iban_pattern(), iban_valid, 0.8,
          r"\b(?:iban|account|bank)\b", 0.2),
     # Nine digits in groups of 3, 2 and 4 carry no checksum, so only a context word makes them a number of this kind.
     Kind("ssn", "-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",

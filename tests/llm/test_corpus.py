@@ -174,6 +174,20 @@ def test_personal_data_spans_and_masks(spark):
     assert personal_data.mask_personal_data(docs(spark, texts)).columns == docs(spark, []).columns
 
 
+def test_ibans_end_by_their_country(spark):
+    # Well-known sample numbers, not real accounts.
+    german, grouped = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"
+    texts = [f"{german} BIC COBADEFFXXX", f"{german} EUR 250", f"{german} 2024-01-02", f"{grouped} 250 EUR",
+             f"BE12 {grouped} AB", f"REF BE12 IBAN {german}", f"GB82WEST12345698765432 {german} OK",
+             "FR1420041010050500013M02606 BIC", "NO9386011117947 KID 12"]
+    masked = by_id(personal_data.mask_personal_data(docs(spark, texts)), "doc_id", "text")
+    assert [masked[i] for i in range(len(texts))] == [
+        "<IBAN> BIC COBADEFFXXX", "<IBAN> EUR 250", "<IBAN> 2024-01-02", "<IBAN> 250 EUR", "BE12 <IBAN> AB",
+        "REF BE12 IBAN <IBAN>", "<IBAN> <IBAN> OK", "<IBAN> BIC", "<IBAN> KID 12"]
+    spans = by_id(personal_data.find_personal_data(docs(spark, texts)), "id", "spans")
+    assert [(s["kind"], s["start"], s["end"]) for s in spans[0]] == [("iban", 0, 22)]
+
+
 def test_held_out_languages(spark, data_dir):
     got = queries.identify_languages(spark, f"{data_dir}/sf0.01").where("held_out")
     truth = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null and text is not null")
