@@ -111,12 +111,25 @@ def _split_by(rows: DataFrame, kinds: tuple[Kind, ...]) -> DataFrame:
         for k in kinds})
 
 
-def _score(kind: Kind, value: Column, before: Column, after: Column) -> Column:
+def _around(found: Column, gaps: Column, i: Column) -> Column:
+    """The text within NEARBY characters of match `i`, other matches included.
+
+    No match is empty, so NEARBY gaps and matches on each side reach far enough, and long texts take linear time.
+    """
+    def joined(first: Column, count: Column) -> Column:
+        return F.array_join(F.transform(F.slice(gaps, first + 1, count), lambda gap, k: F.concat(
+            gap, F.coalesce(F.get(found, first + k), F.lit("")))), "")
+
+    first = F.greatest(i - NEARBY, F.lit(0))
+    before = F.concat(joined(first, i - first), F.get(gaps, i))
+    return F.concat_ws(" ", F.right(before, F.lit(NEARBY)), F.left(joined(i + 1, F.lit(NEARBY)), F.lit(NEARBY)))
+
+
+def _score(kind: Kind, found: Column, gaps: Column, i: Column) -> Column:
     score = F.lit(kind.score)
     if kind.context:
-        around = F.lower(F.concat_ws(" ", F.right(before, F.lit(NEARBY)), F.left(after, F.lit(NEARBY))))
-        score = score + F.when(around.rlike(kind.context), kind.near).otherwise(0.0)
-    return F.when(kind.valid(value), score).otherwise(0.0)
+        score = score + F.when(F.lower(_around(found, gaps, i)).rlike(kind.context), kind.near).otherwise(0.0)
+    return F.when(kind.valid(F.get(found, i)), score).otherwise(0.0)
 
 
 def _spans(kind: Kind, order: int) -> Column:
@@ -135,14 +148,14 @@ def _spans(kind: Kind, order: int) -> Column:
 
     scored = F.transform(found, lambda v, i: F.struct(
         F.get(gaps, i).alias("gap"), v.alias("value"),
-        _score(kind, v, F.get(gaps, i), F.get(gaps, i + 1)).alias("score")))
+        _score(kind, found, gaps, i).alias("score")))
     return F.when(F.size(found) > 0, F.aggregate(scored, start, add)["spans"]).otherwise(start["spans"])
 
 
 def _masked(kind: Kind, text: Column) -> Column:
     def replaced(found: Column, gaps: Column) -> Column:
         parts = F.transform(gaps, lambda gap, i: F.concat(gap, F.when(F.get(found, i).isNull(), "").when(
-            _score(kind, F.get(found, i), gap, F.get(gaps, i + 1)) >= THRESHOLD, f"<{kind.name.upper()}>")
+            _score(kind, found, gaps, i) >= THRESHOLD, f"<{kind.name.upper()}>")
             .otherwise(F.get(found, i))))
         return F.array_join(parts, "")
 

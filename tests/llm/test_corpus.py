@@ -188,6 +188,17 @@ def test_ibans_end_by_their_country(spark):
     assert [(s["kind"], s["start"], s["end"]) for s in spans[0]] == [("iban", 0, 22)]
 
 
+def test_context_reaches_past_other_matches(spark):
+    # Numbers invented for the test. The last number of the second text stands 40 characters behind the context word.
+    texts = ["SSN 123-45-6789, 234-56-7890", "SSN 123-45-6789, 234-56-7890, 345-67-8901, 456-78-9012",
+             "123-45-6789, 234-56-7890 (SSN)", "123-45-6789, 234-56-7890"]
+    masked = by_id(personal_data.mask_personal_data(docs(spark, texts)), "doc_id", "text")
+    assert [masked[i] for i in range(4)] == [
+        "SSN <SSN>, <SSN>", "SSN <SSN>, <SSN>, <SSN>, 456-78-9012", "<SSN>, <SSN> (SSN)", texts[3]]
+    spans = by_id(personal_data.find_personal_data(docs(spark, texts)), "id", "spans")
+    assert [[s["start"] for s in spans[i]] for i in range(4)] == [[4, 17], [4, 17, 30], [0, 13], []]
+
+
 def test_held_out_languages(spark, data_dir):
     got = queries.identify_languages(spark, f"{data_dir}/sf0.01").where("held_out")
     truth = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null and text is not null")
