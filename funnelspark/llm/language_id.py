@@ -1,6 +1,6 @@
 """Language identification with a bit-sliced Bloom filter over character n-grams.
 
-Each slot of the filter holds one bit per language. The slots of an n-gram, combined with AND, give every language
+Each slot of the filter holds one bit per language, in as many 64-bit masks as the languages need. The slots of an n-gram, combined with AND, give every language
 that contains it (and, rarely, one that does not). A text belongs to the language that contains most of its
 n-grams, after the false positives expected from each language's fill are taken off.
 """
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 SLOTS = 1 << 20
-MAX_LANGUAGES = 64
+MASK_BITS = 64
 SIZES = (3, 4)
 UNKNOWN = "und"
 
@@ -53,19 +53,22 @@ def slots_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @dataclass(frozen=True)
 class LanguageFilter:
     languages: list[str]  # most common first: ties go to the more common language
-    slots: np.ndarray
+    slots: np.ndarray  # one row of masks for every 64 languages
+
+    def counts(self, masks: np.ndarray) -> np.ndarray:
+        """For each language, how many columns of `masks` have its bit."""
+        return np.array([np.count_nonzero(masks[k // MASK_BITS] & np.uint64(1 << k % MASK_BITS))
+                         for k in range(len(self.languages))])
 
     def false_positives(self) -> np.ndarray:
-        fill = np.array([np.count_nonzero(self.slots & np.uint64(1 << k)) for k in range(len(self.languages))])
-        return (fill / SLOTS) ** 2
+        return (self.counts(self.slots) / SLOTS) ** 2
 
     def shares(self, text: str | None, false_positives: np.ndarray) -> np.ndarray | None:
         """Each language's share of the text's n-grams, corrected; None for a text without letters."""
         hits, n = np.zeros(len(self.languages)), 0
         for hashes in gram_hashes(text):
             one, two = slots_of(hashes)
-            found = self.slots[one] & self.slots[two]
-            hits += [np.count_nonzero(found & np.uint64(1 << k)) for k in range(len(hits))]
+            hits += self.counts(self.slots[:, one] & self.slots[:, two])
             n += len(hashes)
         return np.clip((hits / n - false_positives) / (1 - false_positives), 0, 1) if n else None
 
@@ -75,13 +78,13 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 4000, contrast: fl
 
     At most about `docs_per_language` documents of each language are read, chosen by a hash of their id; their
     whole texts count. An n-gram belongs to a language if its frequency there is at least `contrast` of its highest
-    frequency in any language. The commonest 64 languages are learned. Rows with a null language or text are
+    frequency in any language. Every language is learned; 64 of them take 8 MB. Rows with a null language or text are
     ignored; without any rows no language is known.
     """
     known = docs.where("lang is not null and text is not null")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in counts]
-    slots = np.zeros(SLOTS, np.uint64)
+    slots = np.zeros((-(-len(languages) // MASK_BITS), SLOTS), np.uint64)
     if not languages:
         return LanguageFilter(languages, slots)
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], docs_per_language / r["count"])])
@@ -103,12 +106,15 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 4000, contrast: fl
              .agg(F.collect_list(F.struct("lang", (F.col("n") / F.col("total")).alias("rate"))).alias("rates"))
              .select("gram", F.explode(F.filter("rates", lambda x: x["rate"] >= contrast * F.array_max(
                  F.transform("rates", lambda y: y["rate"])))).alias("own")))
-    bit = F.create_map(*[F.lit(x) for k, lang in enumerate(languages) for x in (lang, int(np.int64(np.uint64(1 << k).view(np.int64))))])
+    places = F.create_map(*[F.lit(x) for k, lang in enumerate(languages) for x in (lang, k)])
     last = F.lit(SLOTS - 1)
     slot = F.array(F.col("gram").bitwiseAND(last), F.shiftrightunsigned("gram", 40).bitwiseAND(last))
-    masks = (rates.select(F.explode(slot).alias("slot"), F.element_at(bit, F.col("own.lang")).alias("bit"))
-             .groupBy("slot").agg(F.bit_or("bit").alias("mask"))).toPandas()  # at most SLOTS rows
-    slots[masks["slot"].to_numpy(np.int64)] = masks["mask"].to_numpy(np.int64).view(np.uint64)
+    masks = (rates.select(slot.alias("slots"), F.element_at(places, F.col("own.lang")).alias("place"))
+             .select(F.explode("slots").alias("slot"), F.floor(F.col("place") / MASK_BITS).alias("part"),
+                     F.expr(f"shiftleft(1L, place % {MASK_BITS})").alias("bit"))
+             .groupBy("part", "slot").agg(F.bit_or("bit").alias("mask"))).toPandas()  # at most SLOTS rows a part
+    slots[masks["part"].to_numpy(np.int64), masks["slot"].to_numpy(np.int64)] = \
+        masks["mask"].to_numpy(np.int64).view(np.uint64)
     return LanguageFilter(languages, slots)
 
 

@@ -210,6 +210,17 @@ def test_held_out_languages(spark, data_dir):
         == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    # 130 made-up languages, each with letters of its own; the later ones are rarer.
+    texts = [(f"l{k:03}", " ".join(chr(0x4E00 + 5 * k + (i + j) % 5) * 2 for j in range(5)))
+             for k in range(130) for i in range(2 if k < 70 else 1)]
+    rows = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(texts)],
+                                 "id long, text string, lang string")
+    identify = language_id.language_of(spark, language_id.learn_languages(rows))
+    got = rows.select("lang", identify("text").alias("own")).select("lang", "own.lang", "own.score").collect()
+    assert [r for r in got if r[0] != r[1] or r[2] < 0.9] == []
+
+
 def test_top_products_equal_all_pairs(spark):
     rng = random.Random(5)
     rows = [(i, [rng.choice([rng.gauss(0, 1), 0.5]) for _ in range(4)] if i % 7 else [0.5] * 4) for i in range(900)]
