@@ -89,16 +89,20 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int, shard_rows: int =
     id; a query with fewer than `k` candidates gets all of them. Rows are dealt by a hash of their id into shards and
     queries into blocks, and every block meets every shard in a task of its own. Each block searches one shard
     first; the k-th scores found there are the floors for all others. Vectors of different length are not compared;
-    null ids or vectors take no part. Scores beyond 64 bits are cut to that range. Repeated rows count once each. An empty table gives an empty result.
+    null ids or vectors take no part. Scores beyond 64 bits are cut to that range. Repeated rows count once each;
+    repeated queries are asked once, and a query id with several vectors gets a list for each. An empty table gives an
+    empty result.
     """
     rows, queries = (t.where("id is not null and vector is not null").select("id", "vector") for t in (rows, queries))
     shards, blocks = 1 + rows.count() // shard_rows, 1 + queries.count() // block_rows
     shard, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))
-    columns = ["shard", "block", "length", "id", "vector", "floor", "asks"]
-    stored = rows.withColumns({"shard": shard, "length": F.size("vector"), "asks": F.lit(False),
+    columns = ["shard", "block", "length", "id", "nth", "vector", "floor", "asks"]
+    stored = rows.withColumns({"shard": shard, "length": F.size("vector"), "asks": F.lit(False), "nth": F.lit(0),
                                "floor": F.lit(None).cast("long"),
                                "block": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))})
-    asked = queries.withColumns({"block": block, "length": F.size("vector"), "asks": F.lit(True)})
+    distinct = (queries.groupBy("id").agg(F.array_sort(F.collect_set("vector")).alias("vectors"))
+                .select("id", F.posexplode("vectors").alias("nth", "vector")))
+    asked = distinct.withColumns({"block": block, "length": F.size("vector"), "asks": F.lit(True)})
 
     def meet(key: tuple[Any, ...], pair: pd.DataFrame) -> pd.DataFrame:
         asks = pair["asks"].to_numpy()
@@ -106,24 +110,26 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int, shard_rows: int =
         out = []
         if len(own) and len(other):
             floors = other["floor"].astype(object).where(other["floor"].notna(), -np.inf)
-            out = [(query, i, min(max(int(score), -2 ** 63), 2 ** 63 - 1)) for query, ids, scores in search(
-                np.stack(own["vector"]), own["id"].to_numpy(), np.stack(other["vector"]), other["id"].to_numpy(),
-                floors, k) for i, score in zip(ids, scores)]
-        return pd.DataFrame(out, columns=["query_id", "id", "score"])
+            found = search(np.stack(own["vector"]), own["id"].to_numpy(), np.stack(other["vector"]),
+                           other["id"].to_numpy(), floors, k)
+            out = [(query, nth, i, min(max(int(score), -2 ** 63), 2 ** 63 - 1))
+                   for nth, (query, ids, scores) in zip(other["nth"], found) for i, score in zip(ids, scores)]
+        return pd.DataFrame(out, columns=["query_id", "nth", "id", "score"])
 
     def run(asked: DataFrame, where: Column) -> DataFrame:
         return (stored.where(where).select(columns).union(asked.select(columns))
-                .groupBy("shard", "block", "length").applyInPandas(meet, "query_id long, id long, score long"))
+                .groupBy("shard", "block", "length").applyInPandas(meet, "query_id long, nth int, id long, score long"))
 
     first = F.pmod("block", F.lit(shards))
     found = written(run(asked.withColumns({"shard": first, "floor": F.lit(None).cast("long")}),
                         F.col("shard") == first), "search")
     if shards > 1:
-        floors = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
-        later = (asked.join(floors, asked["id"] == floors["query_id"], "left")
+        floors = (found.groupBy(F.col("query_id").alias("id"), "nth")
+                  .agg(F.when(F.count("*") >= k, F.min("score")).alias("floor")))
+        later = (asked.join(floors, ["id", "nth"], "left")
                  .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))))
                  .where(F.col("shard") != first))
         found = found.union(run(later, F.col("shard") != first))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("query_id", "nth").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))

@@ -232,3 +232,13 @@ def test_top_products_equal_all_pairs(spark):
     assert {tuple(r) for r in got.collect()} == plain.top_products(rows[:900], 20)
     assert topk.top_products(df, df.where("id = 2060"), 20).count() == 20
     assert topk.top_products(df.limit(0), df.limit(0), 20).count() == 0
+
+
+def test_repeated_queries_get_whole_lists(spark):
+    rows = spark.createDataFrame([(i, [i, -i]) for i in range(100)], "id long, vector array<long>")
+    queries = spark.createDataFrame([(7, [1, 0]), (7, [1, 0]), (8, [1, 0]), (8, [0, 1])], rows.schema)
+    up, down = [(r + 1, 99 - r, 99 - r) for r in range(20)], [(r + 1, i, -i) for r, i in enumerate(
+        i for i in range(21) if i != 8)]
+    for shard_rows in (1000, 30):
+        got = [tuple(r) for r in topk.top_products(rows, queries, 20, shard_rows=shard_rows).collect()]
+        assert sorted(got) == sorted([(7, *r) for r in up] + [(8, *r) for r in up + down])
