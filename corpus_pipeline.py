@@ -20,9 +20,16 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no known language: without any letter, or with few n-grams of the language nearest to them."""
+    """Drop documents in no known language: without any letter, or with few n-grams of the language nearest to them.
+
+    Languages are learned from the `lang` column. Where it teaches none, as when all its values are null, only
+    documents without any letter are dropped.
+    """
     known = docs.select(F.col("doc_id").alias("id"), "text", "lang")
-    identify = language_id.language_of(spark, language_id.learn_languages(known))
+    learned = language_id.learn_languages(known)
+    if not learned.slots.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identify = language_id.language_of(spark, learned)
     own = F.struct(*docs.columns).alias("row")
     judged = docs.select(own, identify("text").alias("own"))
     return judged.where((F.col("own.lang") != language_id.UNKNOWN) & (F.col("own.score") >= 0.2)).select("row.*")

@@ -22,6 +22,16 @@ def test_empty_corpus(spark, data_dir):
     assert docs.count() == 0
 
 
+def test_corpus_without_language_labels_stays(spark):
+    # Texts are made up for the test. The second column has a label, but on a text that teaches nothing.
+    texts = ["A plain text.", "Ein schlichter Text.", "простой текст", "12 + 3 = 15", "", None]
+    for labels in ([None] * 6, [None, None, None, "en", None, None]):
+        docs = spark.createDataFrame(list(zip(range(6), texts, labels)), "doc_id long, text string, lang string")
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
+
+
 def test_one_document_of_each_group_stays(spark):
     # Texts are made up for the test. Id 2 stands for a copy and for a text of its own; id 1 has a repeated row.
     one, two, three = ("alpha beta gamma delta", "red green blue black white", "north south east west up down")
