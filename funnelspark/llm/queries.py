@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from funnelspark.llm import (language_id, license_scan, line_dedup, packing, personal_data, piece_tokens, simhash,
-                             topk, url_filter, vector_dedup)
+from funnelspark.llm import (byte_tokens, fill_in_middle, filter_audit, language_id, license_scan, line_dedup, packing,
+                             personal_data, piece_tokens, simhash, topk, url_filter, vector_dedup)
 from funnelspark.llm.common import read_table
 
 URL_RULES = [url_filter.Rule("net/", allow=False), url_filter.Rule("example.net/en/", allow=True),
@@ -104,3 +104,29 @@ def top_vectors(spark: SparkSession, path: str) -> DataFrame:
         F.col("vec_id").alias("id"), topk.whole_numbers(F.col("embedding"), 64).alias("vector"))
     found = topk.top_products(rows, rows.where("id % 20 = 0"), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def audit_filters(spark: SparkSession, path: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order in which they could run."""
+    failed = filter_audit.failures(read_table(spark, path, "documents").select("doc_id", "text", "source"),
+                                   read_table(spark, path, "labels"))
+    return filter_audit.audit(failed)
+
+
+def tokenize_bytes(spark: SparkSession, path: str) -> DataFrame:
+    """Number of byte-level tokens of every document, with digests of the ids and of the bytes they decode to."""
+    encoded = byte_tokens.encode(read_table(spark, path, "documents").select("doc_id", "text"))
+    return encoded.select(F.col("id").alias("doc_id"),
+                          (F.octet_length("tokens") / byte_tokens.TOKEN_BYTES).cast("long").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"),
+                          F.sha2(byte_tokens.decode(F.col("tokens")), 256).alias("decoded_sha256"))
+
+
+def rearrange_for_infilling(spark: SparkSession, path: str) -> DataFrame:
+    """Every document in its fill-in-the-middle form, with digests of the arranged and of the restored text."""
+    cut = fill_in_middle.arrange(read_table(spark, path, "documents").select("doc_id", "text"))
+    arranged = cut.withColumn("arranged", fill_in_middle.render(F.col("text"), F.col("spans")))
+    restoring = fill_in_middle.restoring_spans(F.col("arranged"), F.col("form"))
+    return arranged.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+                           fill_in_middle.digest("text", "spans").alias("output_sha256"),
+                           fill_in_middle.digest("arranged", restoring).alias("restored_sha256"))

@@ -111,5 +111,66 @@ def top_products(rows: list[tuple], k: int) -> set[tuple]:
     return out
 
 
+def sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
+    return sha256(text.encode())
+
+
+def encoding():
+    import base64
+    import os
+
+    import tiktoken
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    return tiktoken.Encoding("whole", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def infilling(doc_id: int, text: str | None) -> tuple:
+    text = text or ""
+    n = len(text)
+    h = hashlib.sha256(f"1:{doc_id}".encode()).hexdigest()
+    h1, h2, h3, h4 = (int(h[i:i + 8], 16) for i in (0, 8, 16, 24))
+    low, high = sorted((h1 % (n + 1), h2 % (n + 1)))
+    if not text or any(s in text for s in ("<P>", "<S>", "<M>")) or h3 % 100 >= 90:
+        return n, "plain", None, None, digest(text), digest(text)
+    prefix, middle, suffix = text[:low], text[low:high], text[high:]
+    spm = h4 % 100 < 20
+    out = f"<S>{suffix}<P>{prefix}<M>{middle}" if spm else f"<P>{prefix}<S>{suffix}<M>{middle}"
+    return n, "spm" if spm else "psm", low, high - low, digest(out), digest(text)
+
+
+def audited(rows: list[tuple], good: set, toxic: set) -> set[tuple]:
+    """`rows` are (doc_id, text, part)."""
+    from itertools import permutations
+
+    def fails(doc_id, text):
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+        return {name for name, failed in {
+            "A": len(words) < 50, "B": 100 * len(set(words)) < 65 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 5 * len(text), "D": bool(re.search(r"[#$%&*|]", text)),
+            "E": any(other < doc_id for other in ids[text])}.items() if failed}
+
+    rows = [(i, text or "", part or "") for i, text, part in rows]
+    ids = {}
+    for i, text, _ in rows:
+        ids.setdefault(text, []).append(i)
+    failed = [(i, part, fails(i, text)) for i, text, part in rows]
+    out, removed_by = [], Counter()
+    for part in {part for _, part, _ in failed}:
+        for order in map("".join, permutations("ABCDE")):
+            left = [(i, own) for i, p, own in failed if p == part]
+            before = set()
+            for step, name in enumerate(order, 1):
+                gone = [i for i, own in left if name in own]
+                everyone = [own for _, p, own in failed if p == part and name in own]
+                left = [(i, own) for i, own in left if name not in own]
+                removed_by[part, name] += len(gone)
+                out.append((part, order, step, len(left), len(gone), len(everyone) - len(gone),
+                            sum(own == {name} for own in everyone), len(good & set(gone)), len(toxic & set(gone)), name))
+    return {(*row[:-1], removed_by[row[0], row[-1]]) for row in out}
