@@ -1,7 +1,8 @@
 """Packing of documents into training batches of equal-length rows with little padding.
 
-Texts become sequences of at most `max_tokens` tokens. Dynamic programming over the histogram of all lengths picks
-the bucket lengths to which sequences are padded, and each bucket is cut into batches that fill a token budget.
+Texts are encoded with the byte-level tokeniser and become sequences of at most `max_tokens` tokens. Dynamic
+programming over the histogram of all lengths picks the bucket lengths to which sequences are padded, and each bucket is
+cut into batches that fill a token budget.
 """
 
 from __future__ import annotations
@@ -9,10 +10,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-
-def tokens_of(text: Column) -> Column:
-    """Words with the blanks that follow them (leading blanks count as one): joined, they give the text again."""
-    return F.split(text, r"(?<=\s)(?=\S)")
+from funnelspark.llm.byte_tokens import TOKEN_BYTES, encode
+from funnelspark.llm.common import written
 
 
 def optimal_buckets(lengths: dict[int, int], buckets: int) -> list[int]:
@@ -39,29 +38,26 @@ def optimal_buckets(lengths: dict[int, int], buckets: int) -> list[int]:
 
 
 def pack(docs: DataFrame, max_tokens: int = 2048, buckets: int = 16, batch_tokens: int = 65_536,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, piece, text, n_tokens, padded_to, batch): every token of every text, in one sequence each.
+         ranks_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, piece, tokens, n_tokens, padded_to, batch): every token of every text, in one sequence each.
 
-    Texts over `max_tokens` tokens are cut into pieces, numbered from 0, which joined give the text. A batch holds
-    sequences of one bucket, as many as fit `batch_tokens` when padded. Buckets are dealt into shards of about 64
-    batches by a hash, so that no task orders a whole bucket; each shard may end in one smaller batch. The histogram
-    has at most `max_tokens` rows. A null or empty text is one sequence of no tokens. Repeated rows are packed each
-    time; an empty table gives an empty result.
+    `tokens` are ids as `byte_tokens.encode` gives them; all other columns of `docs` are dropped. Texts over `max_tokens`
+    tokens, with or without blanks, are cut into pieces, numbered from 0, whose tokens joined are those of the text. A
+    batch holds sequences of one bucket, as many as fit `batch_tokens` when padded. Buckets are dealt into shards of
+    about 64 batches by a hash, so that no task orders a whole bucket; each shard may end in one smaller batch. The
+    histogram has at most `max_tokens` rows. A null or empty text is one sequence of no tokens. Repeated rows are packed
+    each time; an empty table gives an empty result.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), tokens_of(text).alias("tokens"),
-                       (text == "").alias("empty"))
-    pieces = F.transform(F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(max_tokens)), lambda at: F.struct(
-        F.array_join(F.slice("tokens", at + 1, max_tokens), "").alias("text"),
-        F.when(F.col("empty"), 0).otherwise(F.least(F.size("tokens") - at, F.lit(max_tokens))).alias("n_tokens")))
-    sequences = (rows.select("doc_id", F.posexplode(pieces).alias("piece", "own"))
-                 .select("doc_id", "piece", "own.text", "own.n_tokens"))
-    lengths = docs.select(F.size(tokens_of(text)).alias("n"), (text == "").alias("empty"))
-    lengths = lengths.select(F.when(F.col("empty"), F.array(F.lit(0))).otherwise(F.transform(
-        F.sequence(F.lit(0), F.col("n") - 1, F.lit(max_tokens)),
-        lambda at: F.least(F.col("n") - at, F.lit(max_tokens)))).alias("all"))
-    counts = {r["length"]: r["count"] for r in lengths.select(F.explode("all").alias("length"))
-              .groupBy("length").count().collect()}
+    rows = written(encode(docs, ranks_file, id_col, text_col).select(
+        F.col("id").alias("doc_id"), (F.octet_length("tokens") / TOKEN_BYTES).cast("int").alias("all_tokens"), "tokens"),
+        "tokens")
+    starts = F.sequence(F.lit(0), F.greatest(F.col("all_tokens") - 1, F.lit(0)), F.lit(max_tokens))
+    length = F.least(F.col("all_tokens") - F.col("start"), F.lit(max_tokens))
+    sequences = rows.select("doc_id", "tokens", "all_tokens", F.posexplode(starts).alias("piece", "start")).select(
+        "doc_id", "piece", F.col("tokens").substr(F.col("start") * TOKEN_BYTES + 1, length * TOKEN_BYTES).alias("tokens"),
+        length.alias("n_tokens"))
+    lengths = rows.select("all_tokens", F.explode(starts).alias("start")).select(length.alias("length"))
+    counts = {r["length"]: r["count"] for r in lengths.groupBy("length").count().collect()}
     ends = optimal_buckets(counts, buckets) or [max_tokens]
     fits = [max(1, batch_tokens // max(1, end)) for end in ends]
     held = [sum(n for length, n in counts.items() if low < length <= end) for low, end in zip([-1, *ends], ends)]
@@ -75,5 +71,5 @@ def pack(docs: DataFrame, max_tokens: int = 2048, buckets: int = 16, batch_token
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), of_bucket(shards)))
     order = Window.partitionBy("bucket", "shard").orderBy(F.xxhash64("piece", "doc_id"), "doc_id", "piece")
     number = F.floor((F.row_number().over(order) - 1) / of_bucket(fits))
-    return dealt.select("doc_id", "piece", "text", "n_tokens", of_bucket(ends).alias("padded_to"),
+    return dealt.select("doc_id", "piece", "tokens", "n_tokens", of_bucket(ends).alias("padded_to"),
                         F.concat_ws("-", of_bucket(ends), "shard", number).alias("batch"))

@@ -132,24 +132,34 @@ def _score(kind: Kind, found: Column, gaps: Column, i: Column) -> Column:
     return F.when(kind.valid(F.get(found, i)), score).otherwise(0.0)
 
 
+def _running_totals(values: Column, block: int = 256) -> Column:
+    """Sums of all values up to each one, block by block: growing one long array would copy it for each value."""
+    blocks = F.transform(F.sequence(F.lit(0), F.size(values) - 1, F.lit(block)), lambda at: F.slice(values, at + 1, block))
+    zero = F.array(F.lit(0))
+
+    def sums(own: Column) -> Column:
+        """0 and the sums up to each value."""
+        return F.aggregate(own, zero, lambda so_far, x: F.concat(so_far, F.array(F.element_at(so_far, -1) + x)))
+
+    def within_blocks(before: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda own, i: F.transform(
+            F.slice(sums(own), 2, block), lambda x: x + F.get(before, i))))
+
+    return let(sums(F.transform(blocks, lambda own: F.aggregate(own, F.lit(0), lambda a, x: a + x))), within_blocks)
+
+
 def _spans(kind: Kind, order: int) -> Column:
     """Confirmed spans of one kind with their code-point offsets, from the lengths of gaps and matches."""
     found, gaps = F.col(f"found_{kind.name}"), F.col(f"gaps_{kind.name}")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,rank:int,end:int,kind:string,score:double>>").alias("spans"))
-
-    def add(so_far, x):
-        begin = so_far["at"] + F.length(x["gap"])
-        end = begin + F.length(x["value"])
-        span = F.struct(begin.alias("start"), F.lit(order).alias("rank"), end.alias("end"),
-                        F.lit(kind.name).alias("kind"), x["score"].alias("score"))
-        return F.struct(end.alias("at"), F.when(x["score"] >= THRESHOLD, F.concat(so_far["spans"], F.array(span)))
-                        .otherwise(so_far["spans"]).alias("spans"))
-
-    scored = F.transform(found, lambda v, i: F.struct(
-        F.get(gaps, i).alias("gap"), v.alias("value"),
-        _score(kind, found, gaps, i).alias("score")))
-    return F.when(F.size(found) > 0, F.aggregate(scored, start, add)["spans"]).otherwise(start["spans"])
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
+
+    def placed(ends: Column) -> Column:
+        return F.transform(found, lambda value, i: F.struct(
+            (F.get(ends, i) - F.length(value)).alias("start"), F.lit(order).alias("rank"), F.get(ends, i).alias("end"),
+            F.lit(kind.name).alias("kind"), _score(kind, found, gaps, i).alias("score")))
+
+    ends = _running_totals(F.transform(found, lambda value, i: F.length(F.get(gaps, i)) + F.length(value)))
+    return F.when(F.size(found) > 0, F.filter(let(ends, placed), lambda s: s["score"] >= THRESHOLD)).otherwise(none)
 
 
 def _masked(kind: Kind, text: Column) -> Column:

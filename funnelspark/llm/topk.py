@@ -23,7 +23,7 @@ def tree_of(rows: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
     while todo:
         at, own = todo.pop()
         low[at], high[at] = rows[own].min(axis=0), rows[own].max(axis=0)
-        if len(own) <= LEAF_ROWS:
+        if len(own) <= LEAF_ROWS or not rows.shape[1]:  # vectors without components cannot be split
             nodes[at] = own
             continue
         widest = int(np.argmax(high[at] - low[at]))
@@ -88,7 +88,8 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int, shard_rows: int =
     Both tables have columns id (long) and vector (array<long>). A query's own id is left out; ties go to the smaller
     id; a query with fewer than `k` candidates gets all of them. Rows are dealt by a hash of their id into shards and
     queries into blocks, and every block meets every shard in a task of its own. Each block searches one shard
-    first; the k-th scores found there are the floors for all others. Vectors of different length are not compared;
+    first; the k-th scores found there are the floors for all others. Vectors of different length are not compared, and
+    empty ones score 0 with each other;
     null ids or vectors take no part. Scores beyond 64 bits are cut to that range. Repeated rows count once each;
     repeated queries are asked once, and a query id with several vectors gets a list for each. An empty table gives an
     empty result.

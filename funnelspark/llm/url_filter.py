@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from funnelspark.llm.common import written
 
-# Words in the host names of sites that block lists carry as spam, gambling, adult or tracking sites.
+# Whole words in the host names of sites that block lists carry as spam, gambling, adult or tracking sites.
 BLOCKED_TERMS = ("spam", "casino", "pills", "adult", "bets", "track")
 
 FEATURES = ("url_length", "host_length", "host_labels", "path_depth", "digit_ratio", "hyphens", "entropy",
@@ -69,10 +69,20 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         "longest_label": F.array_max(F.transform(labels, F.length))})
 
 
+@dataclass(frozen=True)
+class Suffixes:
+    """Labelled URLs per host suffix: `table` has suffix, suffix_urls and suffix_blocked, over `urls` URLs in all, of
+    which the share `blocked` is blocked."""
+
+    table: DataFrame
+    urls: int
+    blocked: float
+
+
 @dataclass(frozen=True)
 class UrlModel:
     trees: GBTClassificationModel
-    suffixes: DataFrame
+    suffixes: Suffixes
 
 
 def suffix_of(host: Column) -> Column:
@@ -80,28 +90,36 @@ def suffix_of(host: Column) -> Column:
     return F.substring_index(host, ".", -2)
 
 
-def with_suffix_statistics(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Add each host suffix's smoothed block rate and its share of the labelled URLs; the mean for unseen ones."""
-    return (urls.join(suffixes, suffix_of(urls["host"]) == suffixes["suffix"], "left")
-            .fillna({"suffix_block_rate": 0.5, "suffix_share": 0.0}).drop("suffix"))
+def with_suffix_statistics(urls: DataFrame, suffixes: Suffixes, labelled: bool = False) -> DataFrame:
+    """Add each host suffix's smoothed block rate and its share of the labelled URLs; the mean for unseen ones.
+
+    With `labelled`, each URL's own label (`blocked`) is left out of both, so that no row shows its own answer.
+    """
+    joined = urls.join(suffixes.table, suffix_of(urls["host"]) == suffixes.table["suffix"], "left")
+    own = F.col("blocked").cast("int") if labelled else F.lit(0)
+    n = F.coalesce("suffix_urls", F.lit(0)) - int(labelled)
+    blocked = F.coalesce("suffix_blocked", F.lit(0)) - own
+    return joined.withColumns({"suffix_block_rate": (blocked + 20 * suffixes.blocked) / (n + 20),
+                               "suffix_share": n / suffixes.urls}).drop(*suffixes.table.columns)
 
 
 def learn_url_model(labelled: DataFrame, max_rows: int = 20_000, trees: int = 10, depth: int = 4) -> UrlModel | None:
     """Fit the trees on labelled URLs (url, host, path, blocked: boolean).
 
     Suffix statistics count all labelled URLs; the trees see at most about `max_rows` of each class, chosen by a
-    hash of the URL, with weights that balance the classes. None where one of the classes is missing.
+    hash of the URL, with weights that balance the classes. None where one of the classes is missing. Repeated rows
+    count each time.
     """
     counts = {r["blocked"]: r["count"] for r in labelled.groupBy("blocked").count().collect()}
     bad, good = counts.get(True, 0), counts.get(False, 0)
     if not bad or not good:
         return None
-    suffixes = written(labelled.groupBy(suffix_of(F.col("host")).alias("suffix")).agg(
-        ((F.count_if("blocked") + 20 * bad / (bad + good)) / (F.count("*") + 20)).alias("suffix_block_rate"),
-        (F.count("*") / (bad + good)).alias("suffix_share")), "suffixes")
+    suffixes = Suffixes(written(labelled.groupBy(suffix_of(F.col("host")).alias("suffix")).agg(
+        F.count("*").alias("suffix_urls"), F.count_if("blocked").alias("suffix_blocked")), "suffixes"),
+        bad + good, bad / (bad + good))
     chosen = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < F.when(
         F.col("blocked"), max_rows / bad).otherwise(max_rows / good) * (1 << 20))
-    rows = with_suffix_statistics(lexical_features(chosen), suffixes).select(
+    rows = with_suffix_statistics(lexical_features(chosen), suffixes, labelled=True).select(
         *[F.col(c).cast("double") for c in FEATURES], F.col("blocked").cast("double").alias("label"),
         F.when(F.col("blocked"), 1.0 / min(bad, max_rows)).otherwise(1.0 / min(good, max_rows)).alias("weight"))
     rows = written(rows.withColumn("weight", F.col("weight") * min(bad + good, max_rows)), "url-features")
@@ -111,21 +129,29 @@ def learn_url_model(labelled: DataFrame, max_rows: int = 20_000, trees: int = 10
     return UrlModel(fitted, suffixes)
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], terms: tuple[str, ...] = BLOCKED_TERMS, id_col: str = "page_id",
+def labelled_by_terms(urls: DataFrame, terms: tuple[str, ...] = BLOCKED_TERMS) -> DataFrame:
+    """(url, blocked): URLs with a host, blocked where one of `terms` is a whole word of it, as in free-bets.example."""
+    return urls.where("host != ''").select("url", F.col("host").rlike(
+        rf"(?<![^.-])(?:{'|'.join(terms)})(?![^.-])").alias("blocked"))
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None = None, id_col: str = "page_id",
                url_col: str = "url") -> DataFrame:
     """(id, host, path, rule, allow, score) for every row of `pages`.
 
     `rule` is the longest rule that fits and then decides; all other URLs are blocked where the trees give them a
-    `score` above 0.5. The trees learn from the URLs that no rule decides: those whose host names one of `terms` are
-    labelled blocked, the others allowed. A null URL, or one without ://, has an empty host and path and is judged
-    by the trees like any other. Where no host names a term, nothing but the rules blocks.
+    `score` above 0.5. The trees learn from `labelled` (url: string, blocked: boolean); without it, from the URLs that no
+    rule decides, labelled by `labelled_by_terms`. A null URL, or one without ://, has an empty host and path and is
+    judged by the trees like any other, and so are URLs of any length. Repeated rows each get the same verdict. Where the
+    labels have one class only, nothing but the rules blocks. An empty table gives an empty result.
     """
     urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host"),
                         path_of(F.col(url_col)).alias("path"))
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    labelled = urls.where("rule is null and host != ''").select(
-        "url", "host", "path", F.col("host").rlike("|".join(terms)).alias("blocked"))
-    model = learn_url_model(labelled)
+    if labelled is None:
+        labelled = labelled_by_terms(urls.where("rule is null"))
+    model = learn_url_model(labelled.where("url is not null and blocked is not null").select(
+        "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "blocked"))
     if model is None:
         judged = urls.withColumn("score", F.lit(0.0))
     else:

@@ -6,8 +6,8 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from funnelspark.llm import (graph, language_id, license_scan, line_dedup, packing, personal_data, piece_tokens, queries,
-                             simhash, topk, url_filter, vector_dedup)
+from funnelspark.llm import (byte_tokens, graph, language_id, license_scan, line_dedup, packing, personal_data,
+                             piece_tokens, queries, simhash, topk, url_filter, vector_dedup)
 
 DOCS = "doc_id long, text string, lang string, id string, n_lines int"  # the last two clash with names used inside
 
@@ -45,6 +45,33 @@ def test_url_parts_rules_and_model(spark):
     assert url_filter.judge_urls(empty, queries.URL_RULES).count() == 0
 
 
+def test_only_whole_words_of_a_host_label_it(spark):
+    hosts = {"soundtracks.example.org": False, "alphabets.edu": False, "free-bets.example.com": True, "bets.example": True,
+             "ads.track-it.example": True, "": None}
+    urls = spark.createDataFrame([(f"http://{h}/", h) for h in hosts], "url string, host string")
+    assert by_id(url_filter.labelled_by_terms(urls), "url", "blocked") == {
+        f"http://{h}/": blocked for h, blocked in hosts.items() if h}
+
+
+def test_url_model_judges_unknown_hosts(spark):
+    # Made-up hosts: unwanted pages have long hosts with digits and hyphens and many parameters, with exceptions.
+    rng = random.Random(9)
+
+    def page(i, bad):
+        odd = bad != (rng.random() < 0.05)
+        name = "".join(rng.choice("abcdefgh") for _ in range(rng.randint(4, 9)))
+        host = f"{name}-{rng.randint(100, 9999)}-{name[::-1]}" if odd else name
+        tail = "&".join(f"{c}={rng.randint(1, 99999)}" for c in "abcd"[:rng.randint(1, 4)]) if odd else ""
+        return f"http://{host}{i}.example/{name}" + (f"?{tail}" if tail else "")
+
+    rows = [(i, page(i, i % 3 == 0), i % 3 == 0) for i in range(900)]
+    rows += [(9000, "http://" + "long-" * 20_000 + ".example/", None)] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, blocked boolean")
+    judged = url_filter.judge_urls(pages, [], labelled=pages.where("page_id < 600").select("url", "blocked"))
+    got = judged.where("id >= 600").collect()
+    assert len(got) == 302 and sum(r["allow"] != (r["id"] % 3 == 0) for r in got if r["id"] < 900) >= 0.9 * 300
+
+
 TEXTS = ["Under the MIT License, under the mit license", "Apache License, Version 2.0", "cc-by-nc", None, "", "by nc",
          "Permission is hereby granted, free of charge, to any person or body obtaining a copy of this software and "
          "associated documentation files", "é under the\nMIT license é"]
@@ -133,16 +160,22 @@ def test_fingerprint_groups_equal_all_pairs(spark):
 
 
 def test_packing_keeps_every_token(spark):
-    texts = [None, "", "  lead", *["w " * n for n in (1, 5, 9, 10, 11, 25, 200)], "one\n two\t"]
-    packed = packing.pack(docs(spark, texts), max_tokens=10, buckets=3, batch_tokens=20).collect()
-    whole = {}
-    for r in sorted(packed, key=lambda r: (r["doc_id"], r["piece"])):
-        whole[r["doc_id"]] = whole.get(r["doc_id"], "") + r["text"]
-        assert r["n_tokens"] <= r["padded_to"] <= 10
-    assert whole == {i: t or "" for i, t in enumerate(texts)}
-    batches = {}
+    # The fourth text has no blank; the last two rows are repeated.
+    texts = [None, "", "  lead", "漢字" * 400, *["w " * n for n in (1, 5, 9, 10, 11, 25, 200)], "one\n two\t"]
+    rows = docs(spark, texts)
+    packed = packing.pack(rows.union(rows.where("doc_id >= 10")), max_tokens=10, buckets=3, batch_tokens=20).select(
+        "*", byte_tokens.decode(F.col("tokens")).alias("bytes")).collect()
+    whole, batches = {}, {}
     for r in packed:
+        whole.setdefault(r["doc_id"], []).append((r["piece"], bytes(r["bytes"])))
         batches.setdefault(r["batch"], []).append(r["padded_to"])
+        assert len(r["tokens"]) == 4 * r["n_tokens"] and r["n_tokens"] <= r["padded_to"] <= 10
+    for i, text in enumerate(texts):
+        times = 1 + (i >= 10)
+        assert b"".join(part for _, part in sorted(whole[i])[::times]).decode() == (text or "")
+        assert [piece for piece, _ in sorted(whole[i])] == [k for k in range(len(whole[i]) // times) for _ in range(times)]
+    encoding = plain.encoding()
+    assert sum(r["n_tokens"] for r in packed if r["doc_id"] == 3) == len(encoding.encode_ordinary(texts[3])) > 400
     assert all(len(set(b)) == 1 and sum(b) <= 20 for b in batches.values())
     assert packing.pack(docs(spark, [])).count() == 0
 
@@ -188,6 +221,19 @@ def test_ibans_end_by_their_country(spark):
     assert [(s["kind"], s["start"], s["end"]) for s in spans[0]] == [("iban", 0, 22)]
 
 
+def test_texts_with_many_matches(spark):
+    import time
+
+    # Invented addresses; four times as many must take about four times as long, not sixteen times.
+    texts, seconds = [" ".join(f"a{i}@b.example" for i in range(n)) for n in (10, 10_000, 40_000)], []
+    for i, text in enumerate(texts):
+        started = time.perf_counter()
+        spans = personal_data.find_personal_data(docs(spark, texts).where(f"doc_id = {i}")).first()["spans"]
+        seconds.append(time.perf_counter() - started)
+        assert [f"{s['kind']}:{s['start']}:{s['end']}" for s in spans] == plain.personal_data(text)
+    assert seconds[2] < 10 * max(seconds[1], 1)
+
+
 def test_context_reaches_past_other_matches(spark):
     # Numbers invented for the test. The last number of the second text stands 40 characters behind the context word.
     texts = ["SSN 123-45-6789, 234-56-7890", "SSN 123-45-6789, 234-56-7890, 345-67-8901, 456-78-9012",
@@ -234,6 +280,13 @@ def test_top_products_equal_all_pairs(spark):
     assert topk.top_products(df.limit(0), df.limit(0), 20).count() == 0
 
 
+def test_empty_vectors_are_ranked_by_id(spark):
+    rows = spark.createDataFrame([(i, []) for i in range(400)], "id long, vector array<long>")
+    got = topk.top_products(rows, rows.where("id % 20 = 0"), 20).collect()
+    assert {tuple(r) for r in got} == {(q, rank, i, 0) for q in range(0, 400, 20) for rank, i in enumerate(
+        [i for i in range(21) if i != q][:20], 1)}
+
+
 def test_repeated_queries_get_whole_lists(spark):
     rows = spark.createDataFrame([(i, [i, -i]) for i in range(100)], "id long, vector array<long>")
     queries = spark.createDataFrame([(7, [1, 0]), (7, [1, 0]), (8, [1, 0]), (8, [0, 1])], rows.schema)
