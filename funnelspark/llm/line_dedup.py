@@ -2,7 +2,8 @@
 
 A run is a table of (line_hash, n_docs) sorted by hash. Each batch of documents adds one run at level 0; when a
 level holds `fanout` runs they are merged into one run of the next level, so n batches leave about log(n) runs
-and each hash is rewritten about log(n) times. Lines are known by the 64-bit hash of their key: the line without
+and each hash is rewritten about log(n) times. A batch is first anti-joined with the runs: lines that they show to be
+frequent already need no further counting. Lines are known by the 64-bit hash of their key: the line without
 blanks at its ends, A-Z in lower case.
 """
 
@@ -29,18 +30,23 @@ def line_hashes(text: Column) -> Column:
 class LineRuns:
     """The runs of one corpus under `folder`; `levels[k]` lists the live runs of level k.
 
+    Lines found in `enough` documents are not counted any further; without it, all lines are counted to the end.
     Merged runs stay on storage until their owner removes the folder, so a failed merge loses nothing.
     """
 
     spark: SparkSession
     folder: str
     fanout: int = 4
+    enough: int | None = None
     levels: list[list[str]] = field(default_factory=list)
 
     def add(self, docs: DataFrame, text_col: str = "text") -> None:
         """Count each line once per row of `docs` and store the counts as a run of level 0."""
         hashes = docs.select(F.explode(F.array_distinct(line_hashes(F.col(text_col)))).alias("line_hash"))
-        self._store(0, hashes.where("line_hash is not null").groupBy("line_hash").agg(F.count("*").alias("n_docs")))
+        counts = hashes.where("line_hash is not null").groupBy("line_hash").agg(F.count("*").alias("n_docs"))
+        if self.enough and self.levels:
+            counts = counts.join(self.frequent(self.enough), "line_hash", "left_anti")
+        self._store(0, counts)
 
     def _store(self, level: int, counts: DataFrame) -> None:
         path = f"{self.folder}/level-{level}-{uuid.uuid4().hex[:12]}"
@@ -98,7 +104,7 @@ def dedup_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, id_col: s
 
     Each line's count covers all documents before any line is dropped; see `drop_frequent_lines` for odd rows.
     """
-    runs = LineRuns(docs.sparkSession, scratch_folder(docs.sparkSession, "line-runs"))
+    runs = LineRuns(docs.sparkSession, scratch_folder(docs.sparkSession, "line-runs"), enough=min_docs)
     for k in range(batches):
         runs.add(docs.where(F.pmod(F.xxhash64(id_col), F.lit(batches)) == k), text_col)
     return drop_frequent_lines(docs, runs, min_docs, id_col, text_col, counts)

@@ -209,7 +209,8 @@ def common_word_ids(docs: DataFrame, pieces: Pieces, text_col: str, common_words
     """
     counts = (docs.select(F.explode(words_of(F.col(text_col))).alias("word")).where(F.length("word") <= 40)
               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(common_words))
-    found = encode_words(counts.select("word"), pieces).toPandas()
+    # The limit leaves all words in one task; their lattice is built in many.
+    found = encode_words(counts.select("word").repartition(64, "word"), pieces).toPandas()
     return {word: np.array(ids, np.int32).tobytes() for word, ids in zip(found["word"], found["ids"]) if -1 not in ids}
 
 

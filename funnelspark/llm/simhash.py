@@ -8,6 +8,7 @@ near-duplicates.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 from typing import Any
 
 import numpy as np
@@ -105,26 +106,32 @@ def near_pairs(left: list, right: list, max_bits: int, level: int | None = None,
         yield from near_pairs(left, right, max_bits, level - 1, below_i[real], below_j[real])
 
 
-def near_links(marks: DataFrame, max_bits: int, unit_rows: int = 8192) -> DataFrame:
-    """Links (a, b) that join the distinct fingerprints `mark` into the groups of those within `max_bits` bits.
+def unit_masks(max_bits: int, lead: int) -> list[int]:
+    """Masks of about `lead` bits, of which two fingerprints within `max_bits` bits agree on one at least.
 
-    Of `max_bits` + 1 pieces of the 64 bits, one at least is equal in any two linked fingerprints. So each
-    fingerprint is dealt once per piece, by the leading bits of that piece, and compared only within that unit.
-    Units grow to `unit_rows` before more leading bits are used. A unit beyond that (many fingerprints share the
-    piece) is cut into parts, and every two parts meet in a task of their own, so no task holds the whole unit.
-    A task returns a forest, at most one link per fingerprint and part, not all pairs.
+    Of `max_bits` + k pieces of the 64 bits, any two such fingerprints agree on k. A mask takes the leading bits of k
+    pieces; the fewest that hold `lead` bits are used, as each fingerprint is dealt once per mask.
     """
-    n, pieces = marks.count(), max_bits + 1
-    lead = max(0, min(64 // pieces, math.ceil(math.log2(max(1, 2 * n / unit_rows)))))
-    starts = [64 * k // pieces for k in range(pieces)]
+    agreeing = next((k for k in range(1, 5) if k * (64 // (max_bits + k)) >= lead), 4)
+    pieces = max_bits + agreeing
+    width = min(64 // pieces, -(-lead // agreeing))
+    return [sum((1 << width) - 1 << 64 * i // pieces for i in chosen) for chosen in combinations(range(pieces), agreeing)]
+
 
-    def unit(start: int) -> Column:
-        turned = F.col("mark") if not start else F.shiftleft("mark", start).bitwiseOR(
-            F.shiftrightunsigned("mark", 64 - start))
-        return F.shiftrightunsigned(turned, 64 - lead) if lead else F.lit(0).cast("long")
+def near_links(marks: DataFrame, max_bits: int, unit_rows: int = 8192) -> DataFrame:
+    """Links (a, b) that join the distinct fingerprints `mark` into the groups of those within `max_bits` bits.
 
-    dealt = marks.select("mark", F.posexplode(F.array(*[unit(s) for s in starts])).alias("piece", "unit"))
-    # At most pieces * 2^lead rows, and lead is bounded by the width of a piece.
+    Each fingerprint is dealt once per mask of `unit_masks`, by its bits under the mask, and compared only within that
+    unit. Masks grow with the number of fingerprints, so that units stay at about `unit_rows`. A unit beyond that (many
+    fingerprints share those bits) is cut into parts, and every two parts meet in a task of their own, so no task holds
+    the whole unit. A task returns a forest, at most one link per fingerprint and part, not all pairs.
+    """
+    lead = max(0, math.ceil(math.log2(max(1, 2 * marks.count() / unit_rows))))
+    masks = unit_masks(max_bits, lead)
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+    units = F.array(*[F.col("mark").bitwiseAND(F.lit(mask).cast("long")) for mask in signed])
+    dealt = marks.select("mark", F.posexplode(units).alias("piece", "unit"))
+    # At most one row per mask and value of its bits: few as long as `lead` is small.
     sizes = (dealt.groupBy("piece", "unit").count()
              .select("piece", "unit", F.ceil(F.col("count") / unit_rows).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("mark"), "parts").cast("int")

@@ -102,6 +102,12 @@ def test_lines_dedup_over_levels(spark, tmp_path):
     one = line_dedup.LineRuns(spark, str(tmp_path / "one"))
     one.add(rows)
     assert sorted(runs.frequent(4).collect()) == sorted(one.frequent(4).collect())
+    brief = line_dedup.LineRuns(spark, str(tmp_path / "brief"), fanout=9, enough=2)
+    for i in range(5):
+        brief.add(rows.where(f"doc_id % 5 = {i}"))
+    assert sorted(brief.frequent(2).collect()) == sorted(one.frequent(2).collect())
+    assert brief._sum(brief.levels[0]).agg(F.sum("n_docs")).first()[0] < one._sum(one.levels[0]).agg(
+        F.sum("n_docs")).first()[0]
     assert line_dedup.dedup_lines(docs(spark, []).drop("n_lines")).count() == 0
 
 
@@ -159,6 +165,19 @@ def test_fingerprint_groups_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs(spark, []), 4, 4).count() == 0
 
 
+def test_near_fingerprints_share_a_unit():
+    rng = random.Random(6)
+    for max_bits, lead in [(m, n) for m in (0, 1, 4) for n in (0, 1, 5, 12, 13, 20, 27)]:
+        masks = simhash.unit_masks(max_bits, lead)
+        assert all(lead <= mask.bit_count() <= lead + 3 for mask in masks)
+        for _ in range(300):
+            a = rng.getrandbits(64)
+            b = a
+            for bit in rng.sample(range(64), max_bits):
+                b ^= 1 << bit
+            assert any(a & mask == b & mask for mask in masks)
+
+
 def test_packing_keeps_every_token(spark):
     # The fourth text has no blank; the last two rows are repeated.
     texts = [None, "", "  lead", "漢字" * 400, *["w " * n for n in (1, 5, 9, 10, 11, 25, 200)], "one\n two\t"]

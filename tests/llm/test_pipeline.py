@@ -15,6 +15,25 @@ def test_stages_clean_without_losing_documents(spark, data_dir):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_whole_run(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    packed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
+    assert packed.columns == ["doc_id", "piece", "tokens", "n_tokens", "padded_to", "batch"]
+    kept = packed.select("doc_id").distinct()
+    assert kept.join(docs, "doc_id", "left_anti").count() == 0
+    assert docs.count() * 0.5 <= kept.count() <= docs.count()
+    assert packed.where("n_tokens > padded_to or padded_to > 2048").count() == 0
+
+
+def test_lowest_language_score(spark):
+    # Texts are made up for the test; the last is in a language without labels.
+    texts = [("plain words of one tongue " * 3, "en")] * 3 + [("ꙮꙗꙋ ꙁꙃ ꙅꙇ", None), ("12", None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = [sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "", least).collect())
+            for least in (0.2, 0.0)]
+    assert kept == [[0, 1, 2], [0, 1, 2, 3]]
+
+
 def test_empty_corpus(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
