@@ -19,9 +19,12 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
         if "n_chars" in docs.columns else docs
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, least_score: float = 0.2) -> DataFrame:
     """Drop documents in no known language: without any letter, or with few n-grams of the language nearest to them.
 
+    `least_score` is the lowest share of known n-grams to keep, from 0 (all documents with a letter) to 1. At 0.2, clean
+    texts of every labelled language stay; texts of a language that no label names may go, so set it to 0 where labels
+    leave out languages that the corpus should have.
     Languages are learned from the `lang` column. Where it teaches none, as when all its values are null, only
     documents without any letter are dropped.
     """
@@ -32,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     identify = language_id.language_of(spark, learned)
     own = F.struct(*docs.columns).alias("row")
     judged = docs.select(own, identify("text").alias("own"))
-    return judged.where((F.col("own.lang") != language_id.UNKNOWN) & (F.col("own.score") >= 0.2)).select("row.*")
+    return judged.where((F.col("own.lang") != language_id.UNKNOWN) & (F.col("own.score") >= least_score)).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -61,7 +64,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the texts into sequences and group them into batches with little padding."""
+    """Encode the texts, cut them into sequences and group these into batches with little padding.
+
+    Of the documents' columns only doc_id is left, beside the tokens and their place; see `packing.pack`.
+    """
     return packing.pack(docs)
 
 
