@@ -44,7 +44,7 @@ class PieceIds(dict):
     Starts with the pieces that are one token, and is emptied to those at `limit`, so that memory stays bounded.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 150_000):
         import tiktoken
 
         # Whatever it is given is one piece, as the text has been split already.
@@ -122,7 +122,7 @@ def encode(docs: DataFrame, ranks_file: str | None = None, id_col: str = "doc_id
     @F.pandas_udf("binary")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = PieceIds(shared.value)
-        for texts in batches:
+        for texts in (batch[at:at + 64] for batch in batches for at in range(0, len(batch), 64)):
             yield pd.Series([known.encode(text) for text in texts], dtype=object)
 
     @F.pandas_udf("array<string>")
@@ -152,8 +152,9 @@ def decode(tokens: Column, ranks_file: str | None = None) -> Column:
         texts[rank] = token
 
     @F.pandas_udf("binary")
-    def joined(ids: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(map(texts.__getitem__, np.frombuffer(own or b"", "<u4").tolist())) for own in ids],
-                         dtype=object)
+    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for ids in (batch[at:at + 64] for batch in batches for at in range(0, len(batch), 64)):
+            yield pd.Series([b"".join(map(texts.__getitem__, np.frombuffer(own or b"", "<u4").tolist()))
+                             for own in ids], dtype=object)
 
     return joined(tokens)
