@@ -75,3 +75,8 @@ def status_is(col: Column | str, word: str) -> Column:
 
 def is_won_status(col: Column | str = "lead_status") -> Column:
     return status_is(col, "Closed_Won")
+
+
+def folded(col: Column | str) -> Column:
+    """Lower case without white space of any kind at the ends, the form in which names and emails are compared."""
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))

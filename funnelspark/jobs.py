@@ -12,8 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelspark import session, settings
-from funnelspark.operators import (attribution, cohorts, deal_walk, executive, funnel, leads, prepare, quality,
-                                   reports, revenue, scenarios, velocity)
+from funnelspark.operators import (attribution, cohorts, deal_history as history, deal_walk, executive, funnel, leads, people,
+                                   prepare, quality, reach, reports, revenue, scenarios, survival, velocity)
 from funnelspark.plans import runs
 from funnelspark.plans.longform import sections_to_long
 from funnelspark.sources.tables import load_tables
@@ -586,3 +586,28 @@ def merge_duplicate_leads(spark: SparkSession, path: str, output: str | None = N
 def monthly_deal_walk(spark: SparkSession, path: str, last_month: _dt.date = _dt.date(2025, 12, 1)) -> DataFrame:
     t = _t(spark, path)
     return deal_walk.monthly_deal_walk(t.opportunities, t.deal_updates, last_month)
+
+
+def stage_survival(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    return survival.stage_survival(_t(spark, path).contacts, as_of)
+
+
+def similar_leads(spark: SparkSession, path: str) -> DataFrame:
+    return people.similar_leads(_t(spark, path).contacts)
+
+
+def reach_sketches(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Leads reached per month, channel and campaign type, and over all of each, from summaries stored in `output`."""
+    t = _t(spark, path)
+    output = output or session.scratch_folder(spark, "reach")
+    reach.store_reach(t.touchpoints, t.campaigns, output)
+    return reach.reach_cube(reach.read_reach(spark, output))
+
+
+def deal_history(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Periods of every deal with their touches; `output` gets them, and each touch with its deal's stage and amount."""
+    t = _t(spark, path)
+    output = output or session.scratch_folder(spark, "deal_history")
+    periods = session.stored(history.deal_periods(t.opportunities, t.deal_updates), f"{output}/periods")
+    touches = session.stored(history.touches_with_deals(periods, t.touchpoints), f"{output}/touches")
+    return history.with_touches(periods, touches)

@@ -246,8 +246,8 @@ def derive_lead_status(contacts: DataFrame, opportunities: DataFrame) -> DataFra
             .withColumn("agrees", agrees))
 
 
-def stage_history(contacts: DataFrame) -> DataFrame:
-    """One stay per milestone a lead reached, built row-locally (no shuffle).
+def stage_history(contacts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One stay per milestone a lead reached, built row-locally (no shuffle), with the contact's columns `keep`.
 
     Entry dates are raised to the previous stay's entry when earlier (a running maximum, which
     `greatest` gives directly since it skips NULLs). A stay followed by a later reached stage exits on
@@ -276,10 +276,20 @@ def stage_history(contacts: DataFrame) -> DataFrame:
         reason = F.when(nxt.isNotNull(), F.lit("Converted")).otherwise(terminal)
         stays.append(F.struct(F.lit(name).alias("stage_name"), entered[i].alias("entered_date"),
                               exited.alias("exited_date"), reason.alias("exit_reason")))
-    exploded = contacts.select("contact_id", "account_id", F.inline(F.array(*stays)))
+    exploded = contacts.select("contact_id", "account_id", *keep, F.inline(F.array(*stays)))
     return (exploded.filter(F.col("entered_date").isNotNull())
             .select("contact_id", "account_id", "stage_name", "entered_date", "exited_date",
-                    F.datediff("exited_date", "entered_date").alias("days_in_stage"), "exit_reason"))
+                    F.datediff("exited_date", "entered_date").alias("days_in_stage"), "exit_reason", *keep))
+
+
+def ended_stays(contacts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`stage_history` with `end_date`: the exit or, for an Opportunity stay, the day the lead was closed.
+
+    Null while the stay goes on, and never before the entry.
+    """
+    stays = stage_history(contacts, list(dict.fromkeys(["closed_date", *keep])))
+    end = F.when(F.col("stage_name") == "Opportunity", F.col("closed_date")).otherwise(F.col("exited_date"))
+    return stays.withColumn("end_date", F.when(end.isNotNull(), F.greatest(end, "entered_date")))
 
 
 def flag_touches(contacts: DataFrame, touchpoints: DataFrame) -> DataFrame:
