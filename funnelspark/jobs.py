@@ -499,11 +499,14 @@ def ingest_conformed_tables(spark: SparkSession, path: str, output: str | None =
 
 
 def export_extracts(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Write the eight dashboard extracts as CSV folders under `output` and report each outcome."""
+    """Write the eight dashboard extracts as CSV folders under `output` and report each outcome.
+
+    All are tried; if any failed, the job then fails with an `ExtractError` that holds the report.
+    """
     from funnelspark.sources import extracts
 
     output = output or session.scratch_folder(spark, "extracts")
-    return extracts.export_extracts(_t(spark, path), output, strict=False)
+    return extracts.export_extracts(_t(spark, path), output)
 
 
 def export_reports(spark: SparkSession, path: str, as_of: _dt.date = AS_OF, output: str | None = None) -> DataFrame:

@@ -250,6 +250,8 @@ def fit_conversion_model(features: DataFrame, max_iter: int = 100, tol: float =
             if np.max(np.abs(step)) < tol:
                 break
             s = _penalised_loss_terms(combos, theta[:k], theta[k])
+        else:
+            raise RuntimeError(f"the conversion model did not converge in {max_iter} steps")
     finally:
         combos.unpersist()
     coefs = {name: float(v) for name, v in zip(FEATURES, theta[:k])}

@@ -59,7 +59,7 @@ def monthly_deal_walk(opportunities: DataFrame, deal_updates: DataFrame, last_mo
         *[F.sum(F.when(F.col("kind") == m, F.col("value")).otherwise(0.0)).alias(m) for m in MOVES])
 
     until = F.trunc(F.lit(last_month), "month")
-    first = opportunities.agg(_month(F.min("created_date")).alias("first")).where(F.col("first") <= until)
+    first = deals.agg(F.min("enters").alias("first")).where(F.col("first") <= until)
     months = first.select(F.explode(F.sequence("first", until, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     walk = months.join(sums, "month", "left").fillna(0.0, list(MOVES))
     change = F.col("added") + F.col("repriced") - F.col("won") - F.col("lost")

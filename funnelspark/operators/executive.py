@@ -12,6 +12,7 @@ from funnelspark.functions import dates, text
 from funnelspark.functions.numeric import count_if, growth_pct, ratio, rounded
 from funnelspark.functions.ranking import top_k_ranked
 from funnelspark.operators import funnel, prepare
+from funnelspark.session import scratch_folder, stored
 
 
 def _won_deal_totals(opportunities: DataFrame) -> DataFrame:
@@ -234,7 +235,9 @@ def key_insights(contacts: DataFrame, opportunities: DataFrame, touchpoints: Dat
     """One row of headline findings drawn from the funnel, velocity, attribution and cohort results."""
     from funnelspark.operators import attribution, cohorts, velocity
 
-    models = models if models is not None else attribution.all_models(contacts, opportunities, touchpoints)
+    if models is None:  # used twice, so stored once
+        models = stored(attribution.all_models(contacts, opportunities, touchpoints),
+                        scratch_folder(contacts.sparkSession, "models"))
     wf = funnel.funnel_waterfall(contacts).select("lead_to_mql", "mql_to_sql", "opp_to_won")
     lvr = velocity.lead_velocity_rate(contacts)
     recent = (lvr.withColumn("_r", F.row_number().over(Window.orderBy(F.col("month").desc())))

@@ -15,7 +15,6 @@ from funnelspark import settings
 from funnelspark.functions import dates, text
 from funnelspark.functions.numeric import count_if, growth_pct, ratio, rounded
 from funnelspark.operators import funnel, prepare, revenue
-from funnelspark.plans.longform import sections_to_long
 
 AS_OF = settings.DEFAULT_AS_OF
 
@@ -143,9 +142,3 @@ def monthly_report(contacts: DataFrame, opportunities: DataFrame, touchpoints: D
         "revenue": (won, []),
         "by_channel": (first_touch_performance(contacts, opportunities, touchpoints), ["channel"]),
     }
-
-
-def report_long(sections: dict) -> DataFrame:
-    """A report's sections in long form."""
-    return sections_to_long(sections)
-

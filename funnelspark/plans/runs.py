@@ -11,8 +11,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 
 from funnelspark import settings
-from funnelspark.operators import attribution, cohorts, funnel, revenue, velocity
+from funnelspark.operators import attribution, cohorts, funnel, prepare, revenue, velocity
 from funnelspark.plans.longform import sections_to_long
+from funnelspark.session import scratch_folder, stored
 
 
 def attribution_run(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame,
@@ -68,11 +69,16 @@ def cohort_run(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataF
 
 def revenue_run(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame,
                 campaigns: DataFrame) -> DataFrame:
-    """Channel revenue table, campaign revenue and content revenue, long form."""
+    """Channel revenue table, campaign revenue and content revenue, long form.
+
+    The touches of won journeys are picked and de-duplicated once, for campaigns and content alike.
+    """
+    deals = prepare.won_deals(contacts, opportunities)
+    won = stored(prepare.touches_of(deals, touchpoints), scratch_folder(contacts.sparkSession, "won_touches"))
     return sections_to_long({
         "channel": (revenue.channel_revenue(contacts, opportunities, touchpoints), ["channel"]),
-        "campaign": (revenue.campaign_revenue(contacts, opportunities, touchpoints, campaigns), ["campaign_id"]),
-        "content": (revenue.content_revenue(contacts, opportunities, touchpoints), ["content_asset"]),
+        "campaign": (revenue.campaign_revenue(contacts, opportunities, won, campaigns), ["campaign_id"]),
+        "content": (revenue.content_revenue(contacts, opportunities, won), ["content_asset"]),
     })
 
 
@@ -81,9 +87,10 @@ def dashboard_frames(accounts: DataFrame, contacts: DataFrame, opportunities: Da
                      as_of: _dt.date = settings.DEFAULT_AS_OF) -> dict[str, tuple[DataFrame, list[str]]]:
     """The frames behind the funnel, attribution, velocity and cohort dashboards, keyed by name.
 
-    The attribution models are computed once and shared by the matrix, the ROAS table and the score.
+    The attribution models are computed and stored once, for the matrix, the ROAS table and the score.
     """
-    models = attribution.all_models(contacts, opportunities, touchpoints)
+    models = stored(attribution.all_models(contacts, opportunities, touchpoints),
+                    scratch_folder(contacts.sparkSession, "models"))
     spend = revenue.channel_spend(touchpoints)
     return {
         "funnel.waterfall": (funnel.funnel_waterfall(contacts), []),

@@ -32,7 +32,7 @@ MIB = 1024 * 1024
 
 
 def sizing_conf(input_bytes: int, partition_bytes: int = 256 * MIB, shuffle_expansion: float = 2.0,
-                min_partitions: int = 8, max_partitions: int = 200_000) -> dict[str, str]:
+                min_partitions: int = 8) -> dict[str, str]:
     """Scan and shuffle partition settings for `input_bytes` of stored (compressed) input.
 
     Scan splits and the adaptive advisory shuffle partition are `partition_bytes`, a size that fits a
@@ -42,7 +42,7 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 256 * MIB, shuffle_expa
     and splits skewed ones.
     """
     wanted = int(input_bytes * shuffle_expansion // partition_bytes) + 1
-    partitions = max(min_partitions, min(max_partitions, wanted))
+    partitions = max(min_partitions, wanted)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.operators import prepare
+from funnelspark.session import scratch_folder
 from funnelspark.sources import parallel
 from funnelspark.sources.tables import read_table
 
@@ -40,6 +41,8 @@ def ingest_conformed_tables(spark: SparkSession, source: str, output: str,
     Runs in two phases of independent writes, each up to `max_parallel` at once: the dimensions and
     the split contacts first, then deals and touches checked against the written contact ids.
     """
+    # Touches are de-duplicated once, before they are split.
+    touches_path = scratch_folder(spark, "distinct_touches")
     tables = {name: read_table(spark, source, name) for name in INGESTED}  # fails before any write
     out = output.rstrip("/")
     contacts = tables["contacts"]
@@ -49,6 +52,7 @@ def ingest_conformed_tables(spark: SparkSession, source: str, output: str,
         "campaigns": lambda: _write(tables["campaigns"], f"{out}/conformed/campaigns"),
         "accounts": lambda: _write(tables["accounts"], f"{out}/conformed/accounts"),
         "contacts": lambda: _write(contacts.filter(ok), f"{out}/conformed/contacts"),
+        "distinct": lambda: prepare.distinct_touches(tables["touchpoints"]).write.parquet(touches_path),
         "contacts.bad": lambda: _write(contacts.filter(~ok).withColumn("reason", F.lit("milestones out of order")),
                                        f"{out}/quarantine/contacts"),
     }, max_parallel)
@@ -56,7 +60,7 @@ def ingest_conformed_tables(spark: SparkSession, source: str, output: str,
 
     opps = tables["opportunities"]
     ids = kept_ids.withColumnRenamed("contact_id", "primary_contact_id")
-    distinct = prepare.distinct_touches(tables["touchpoints"])
+    distinct = spark.read.schema(tables["touchpoints"].schema).parquet(touches_path)
     second = parallel.run_all_or_raise({
         "opportunities": lambda: _write(opps.join(ids, "primary_contact_id", "left_semi"),
                                         f"{out}/conformed/opportunities"),

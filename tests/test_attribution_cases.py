@@ -18,37 +18,39 @@ def credit(df):
 
 @pytest.fixture
 def three_touches(spark):
-    return journey(spark, [("Paid_Search", ts(1, 1)), ("Email", ts(1, 15)), ("Events", ts(2, 1))],
-                   10000.0, D(2024, 2, 5))
+    """Touches 28, 21 and 7 days before conversion, so decay weighs them 1/16, 1/8 and 1/2: 1, 2 and 8 elevenths."""
+    return journey(spark, [("Organic_Search", ts(3, 4)), ("Webinar", ts(3, 11)), ("Partner", ts(3, 25))],
+                   4400.0, D(2024, 4, 1))
 
 
 def test_single_touch_models(three_touches):
-    assert credit(attribution.first_touch(*three_touches)) == {"Paid_Search": 10000.0}
-    assert credit(attribution.last_touch(*three_touches)) == {"Events": 10000.0}
+    assert credit(attribution.first_touch(*three_touches)) == {"Organic_Search": 4400.0}
+    assert credit(attribution.last_touch(*three_touches)) == {"Partner": 4400.0}
 
 
 def test_linear_and_position(three_touches):
-    lin = credit(attribution.linear(*three_touches))
-    assert lin == pytest.approx({"Paid_Search": 3333.33, "Email": 3333.33, "Events": 3333.33}, abs=0.01)
-    pos = credit(attribution.position_based(*three_touches))
-    assert pos == pytest.approx({"Paid_Search": 4000.0, "Email": 2000.0, "Events": 4000.0})
-
-
-def test_time_decay_worked_examples(spark, three_touches):
-    dec = credit(attribution.time_decay(*three_touches))
-    assert dec == pytest.approx({"Paid_Search": 376.87, "Email": 1507.48, "Events": 8115.65}, abs=0.01)
-    mono = journey(spark, [("A", ts(1, 1)), ("B", ts(1, 20)), ("C", ts(1, 28))], 9000.0, D(2024, 1, 30))
-    # Unknown channel text collapses to one 'Unknown' channel, so check the per-touch weights instead.
-    cells = attribution.channel_journeys(*mono).orderBy("day").collect()
-    assert [round(9000 * r["w_decay"], 2) for r in cells] == pytest.approx([408.08, 2678.13, 5913.79], abs=0.01)
-
-
-def test_one_and_two_touches(spark):
-    one = journey(spark, [("Direct", ts(1, 1))], 8000.0, D(2024, 1, 20))
-    for model in (attribution.first_touch, attribution.linear, attribution.position_based, attribution.time_decay):
-        assert credit(model(*one)) == {"Direct": 8000.0}
-    two = journey(spark, [("Email", ts(1, 1)), ("Webinar", ts(1, 15))], 6000.0, D(2024, 1, 20))
-    assert credit(attribution.position_based(*two)) == {"Email": 3000.0, "Webinar": 3000.0}
+    third = 4400 / 3
+    assert credit(attribution.linear(*three_touches)) == pytest.approx(
+        {"Organic_Search": third, "Webinar": third, "Partner": third}, abs=0.01)
+    assert credit(attribution.position_based(*three_touches)) == pytest.approx(
+        {"Organic_Search": 1760.0, "Webinar": 880.0, "Partner": 1760.0})
+
+
+def test_time_decay(spark, three_touches):
+    assert credit(attribution.time_decay(*three_touches)) == pytest.approx(
+        {"Organic_Search": 400.0, "Webinar": 800.0, "Partner": 3200.0})
+    # Channels outside the vocabulary fall together as 'Unknown', so the weights are read from the touches' days.
+    unknown = journey(spark, [("x", ts(2, 6)), ("y", ts(2, 13)), ("z", ts(2, 20))], 700.0, D(2024, 2, 20))
+    cells = attribution.channel_journeys(*unknown).orderBy("day").collect()
+    assert [700 * r["w_decay"] for r in cells] == pytest.approx([100.0, 200.0, 400.0])
+
+
+def test_short_journeys(spark):
+    one = journey(spark, [("Partner", ts(5, 3))], 1250.0, D(2024, 6, 2))
+    for model in (attribution.last_touch, attribution.linear, attribution.position_based, attribution.time_decay):
+        assert credit(model(*one)) == {"Partner": 1250.0}
+    two = journey(spark, [("Outbound_Sales", ts(5, 3)), ("Direct", ts(5, 30))], 500.0, D(2024, 6, 2))
+    assert credit(attribution.position_based(*two)) == {"Outbound_Sales": 250.0, "Direct": 250.0}
 
 
 def test_touches_after_conversion(spark):

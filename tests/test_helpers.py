@@ -53,17 +53,15 @@ def test_jobs_from_threads_share_one_session(spark):
     assert out == {f"n{i}": sum(range(1000 * (i + 1))) for i in range(6)}
 
 
-def test_sizing_grows_with_input_and_stays_bounded(spark, data_dir):
+def test_sizing_keeps_partitions_small_at_any_input(spark, data_dir):
     import os
 
     from funnelspark import session
 
     small = session.sizing_conf(10 * session.MIB)
     assert small["spark.sql.shuffle.partitions"] == "8"
-    hundred_tb = session.sizing_conf(100 * 1024 ** 4)
-    assert int(hundred_tb["spark.sql.shuffle.partitions"]) == 200_000
-    ten_tb = session.sizing_conf(10 * 1024 ** 4)
-    assert int(ten_tb["spark.sql.shuffle.partitions"]) == 10 * 1024 ** 4 * 2 // (256 * session.MIB) + 1
+    for size in (10 * 1024 ** 4, 100 * 1024 ** 4):
+        assert int(session.sizing_conf(size)["spark.sql.shuffle.partitions"]) == size * 2 // (256 * session.MIB) + 1
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         base = os.path.join(data_dir, "sf0.01")

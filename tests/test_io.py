@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from builders import opportunities, touchpoints, ts
 from funnelspark import jobs
 from funnelspark.sources.extracts import write_csv
-from funnelspark.sources import deals, extracts, ingest
+from funnelspark.sources import deals, extracts, ingest, versions
 from funnelspark.sources.tables import MissingColumnsError, load_tables
 from funnelspark.streaming import touches as touch_streams
 
@@ -130,7 +130,7 @@ def test_touch_stream_survives_restarts(spark, tmp_path):
     stored = touch_streams.read_touch_table(spark, table).collect()
     assert sorted(r["touchpoint_id"] for r in stored) == [1, 2, 3]
     assert {r["touchpoint_id"]: r["ingested_at"] for r in stored}[1] == late
-    counts = {(r["day"], r["channel"]): r["touches"] for r in spark.read.parquet(counts_table).collect()}
+    counts = {(r["day"], r["channel"]): r["touches"] for r in versions.read(spark, counts_table).collect()}
     assert counts == {(dt.date(2024, 1, 1), "Email"): 1, (dt.date(2024, 1, 2), "Email"): 1,
                       (dt.date(2024, 1, 1), "Direct"): 1}
     # Replaying the last batch after a lost commit rewrites the same partitions instead of adding rows.

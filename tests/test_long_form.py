@@ -66,6 +66,43 @@ def test_cohort_run(tables):
         "channel": (cohorts.channel_cohorts(c, o, t), ["channel"])})
 
 
+def test_velocity_run(tables):
+    from funnelspark.operators import funnel, velocity
+
+    a, c, o, t = tables.accounts, tables.contacts, tables.opportunities, tables.touchpoints
+    check(runs.velocity_run(a, c, o, t), {
+        "lvr": (velocity.lead_velocity_rate(c), ["month"]),
+        "deal_velocity": (velocity.deal_velocity(o, a), ["company_size", "industry", "product_line"]),
+        "durations": (funnel.stage_duration_percentiles(c), ["stage_name"]),
+        "time_to_revenue": (velocity.time_to_revenue(c, t), []),
+        "marketing": (velocity.marketing_sourced_deals(o, t), ["type"])})
+
+
+def test_revenue_run(tables):
+    from funnelspark.operators import revenue
+
+    c, o, t = tables.contacts, tables.opportunities, tables.touchpoints
+    check(runs.revenue_run(c, o, t, tables.campaigns), {
+        "channel": (revenue.channel_revenue(c, o, t), ["channel"]),
+        "campaign": (revenue.campaign_revenue(c, o, t, tables.campaigns), ["campaign_id"]),
+        "content": (revenue.content_revenue(c, o, t), ["content_asset"])})
+
+
+def test_dashboard_data(tables):
+    from funnelspark.operators import attribution, revenue
+
+    everything = [getattr(tables, n) for n in ("accounts", "contacts", "opportunities", "touchpoints", "campaigns")]
+    check(runs.dashboard_data(*everything), runs.dashboard_frames(*everything))
+    _, c, o, t, _ = everything
+    shown = [r for r in runs.dashboard_data(*everything).collect() if r["section"].startswith("attribution.")]
+    apart = {"attribution.matrix": (attribution.channel_comparison(c, o, t), ["channel"]),
+             "attribution.roas": (revenue.channel_model_roas(c, o, t), ["channel", "model"]),
+             "attribution.agreement": (attribution.model_agreement(c, o, t), [])}
+    assert {tuple(r)[:3]: r["value"] for r in shown} == {
+        row[:3]: row[3] if row[3] is None else pytest.approx(row[3])
+        for name, (df, keys) in apart.items() for row in expected_long(name, df, keys)}
+
+
 def test_reports_long_form(spark, tables):
     c, o, t = tables.contacts, tables.opportunities, tables.touchpoints
     for sections in (reports.daily_report(c, o, settings.DEFAULT_AS_OF),

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from funnelspark.operators import attribution
 from funnelspark.sources.tables import load_tables
@@ -93,6 +94,8 @@ def test_nearly_separable_features_converge(spark):
     fitted = np.array([got[f] for f in attribution.FEATURES] + [got["intercept"]])
     assert np.allclose(fitted, expected, atol=1e-5, rtol=1e-5), (fitted, expected)
     assert got["_positives"] == int(y.sum())
+    with pytest.raises(RuntimeError):
+        attribution.fit_conversion_model(feats, max_iter=2)
 
 
 def test_single_label_class_gives_no_model(spark):

@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+import builders
 from funnelspark import jobs
 from funnelspark.functions import text
-from funnelspark.operators import leads, scenarios
-from funnelspark.sources import deals as deal_feed
+from funnelspark.operators import deal_walk, leads, scenarios
+from funnelspark.sources import deals as deal_feed, schemas
 from funnelspark.sources.tables import load_tables
 
 MODELS = ("first_touch", "last_touch", "linear", "time_decay", "position_based")
@@ -221,3 +222,14 @@ def test_monthly_deal_walk(spark, base, tables):
     got = jobs.monthly_deal_walk(spark, base).toPandas().sort_values("month").set_index("month")
     assert got.drop(columns="opening").to_dict("index") == rows
     assert got.opening.tolist() == [0.0, *got.closing.tolist()[:-1]]
+
+
+def test_deal_walk_begins_with_the_first_deal_left(spark):
+    created = {1: dt.date(2025, 8, 3), 2: dt.date(2025, 10, 9)}
+    deals = builders.opportunities(spark, [{"opportunity_id": i, "primary_contact_id": i, "amount": 10.0 * i, "stage": "Proposal",
+                                            "closed_won": False, "created_date": day} for i, day in created.items()])
+    deleted = spark.createDataFrame([(1, 1, None, None, None, None, True, dt.datetime(2025, 11, 1))],
+                                    schemas.DEAL_UPDATES)
+    walk = deal_walk.monthly_deal_walk(deals, deleted, dt.date(2025, 12, 1)).orderBy("month").collect()
+    assert [(r["month"], r["opening"], r["added"], r["closing"]) for r in walk] == [
+        ("2025-10", 0.0, 20.0, 20.0), ("2025-11", 20.0, 0.0, 20.0), ("2025-12", 20.0, 0.0, 20.0)]
