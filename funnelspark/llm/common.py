@@ -18,11 +18,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, purpose: str = "step") -> DataFrame:
+def written(df: DataFrame, purpose: str = "step", compression: str = "snappy") -> DataFrame:
     """`df` stored once in the shared checkpoint folder and read back: cuts the lineage, survives lost executors."""
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

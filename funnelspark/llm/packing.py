@@ -50,7 +50,7 @@ def pack(docs: DataFrame, max_tokens: int = 2048, buckets: int = 16, batch_token
     """
     rows = written(encode(docs, ranks_file, id_col, text_col).select(
         F.col("id").alias("doc_id"), (F.octet_length("tokens") / TOKEN_BYTES).cast("int").alias("all_tokens"), "tokens"),
-        "tokens")
+        "tokens", compression="zstd")
     starts = F.sequence(F.lit(0), F.greatest(F.col("all_tokens") - 1, F.lit(0)), F.lit(max_tokens))
     length = F.least(F.col("all_tokens") - F.col("start"), F.lit(max_tokens))
     sequences = rows.select("doc_id", "tokens", "all_tokens", F.posexplode(starts).alias("piece", "start")).select(
