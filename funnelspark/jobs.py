@@ -12,8 +12,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelspark import session, settings
-from funnelspark.operators import (attribution, cohorts, deal_history as history, deal_walk, executive, funnel, leads, people,
-                                   prepare, quality, reach, reports, revenue, scenarios, survival, velocity)
+from funnelspark.operators import (attribution, cohorts, deal_history as history, deal_walk, executive, funnel, leads,
+                                   overlap, people, prepare, quality, reach, reports, revenue, scenarios, shapley,
+                                   survival, velocity)
 from funnelspark.plans import runs
 from funnelspark.plans.longform import sections_to_long
 from funnelspark.sources.tables import load_tables
@@ -614,3 +615,12 @@ def deal_history(spark: SparkSession, path: str, output: str | None = None) -> D
     periods = session.stored(history.deal_periods(t.opportunities, t.deal_updates), f"{output}/periods")
     touches = session.stored(history.touches_with_deals(periods, t.touchpoints), f"{output}/touches")
     return history.with_touches(periods, touches)
+
+
+def shapley_attribution(spark: SparkSession, path: str) -> DataFrame:
+    return shapley.shapley_attribution(*_cot(spark, path))
+
+
+def campaign_overlap(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return overlap.campaign_overlap(t.campaigns, t.contacts, t.touchpoints)

@@ -285,11 +285,11 @@ def stage_history(contacts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def ended_stays(contacts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """`stage_history` with `end_date`: the exit or, for an Opportunity stay, the day the lead was closed.
 
-    Null while the stay goes on, and never before the entry.
+    Null while the stay goes on. Where dates are out of order it can lie before the entry.
     """
     stays = stage_history(contacts, list(dict.fromkeys(["closed_date", *keep])))
-    end = F.when(F.col("stage_name") == "Opportunity", F.col("closed_date")).otherwise(F.col("exited_date"))
-    return stays.withColumn("end_date", F.when(end.isNotNull(), F.greatest(end, "entered_date")))
+    return stays.withColumn("end_date", F.when(F.col("stage_name") == "Opportunity", F.col("closed_date"))
+                            .otherwise(F.col("exited_date")))
 
 
 def flag_touches(contacts: DataFrame, touchpoints: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def remaining_shares(contacts: DataFrame, as_of: _dt.date = settings.DEFAULT_AS_
     """
     stays = prepare.ended_stays(contacts).where(F.col("entered_date") <= F.lit(as_of))
     has_ended = F.coalesce(F.col("end_date") <= F.lit(as_of), F.lit(False))
-    until = F.when(has_ended, F.col("end_date")).otherwise(F.lit(as_of))
+    until = F.when(has_ended, F.greatest("end_date", "entered_date")).otherwise(F.lit(as_of))
     lengths = (stays.groupBy("stage_name", F.datediff(until, "entered_date").alias("days"))
                .agg(F.count_if(has_ended).alias("ended"), F.count_if(~has_ended).alias("still_open")))
     stage = Window.partitionBy("stage_name")
