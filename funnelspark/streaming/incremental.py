@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelspark.operators import prepare, sessions
+from funnelspark.session import scratch_folder, stored
 from funnelspark.sources import schemas, versions
 from funnelspark.sources.deals import apply_deal_updates, current_deals
 from funnelspark.streaming.touches import touch_feed
@@ -97,6 +98,10 @@ def attribution_stream(contacts: DataFrame, opportunities: DataFrame, touch_fold
     """
     spark = contacts.sparkSession
 
+    def kept(df: DataFrame) -> DataFrame:
+        """Stored, since many later steps read it: their plans would otherwise repeat all that led to it."""
+        return stored(df, scratch_folder(spark, "concerned"))
+
     def update(batch: DataFrame, _: int) -> None:
         batch.persist()
         try:
@@ -106,9 +111,9 @@ def attribution_stream(contacts: DataFrame, opportunities: DataFrame, touch_fold
             remember(edits, f"{table}/edits", "opportunity_id")
             edited = opportunities.join(edits.select("opportunity_id").distinct(), "opportunity_id", "left_semi")
             concerned = touches.select("contact_id").union(edited.select("primary_contact_id")).distinct()
-            deals = opportunities.join(concerned, F.col("primary_contact_id") == F.col("contact_id"), "left_semi")
+            deals = kept(opportunities.join(concerned, F.col("primary_contact_id") == F.col("contact_id"), "left_semi"))
             own_edits = recall(deals.select("opportunity_id"), f"{table}/edits", "opportunity_id", schemas.DEAL_UPDATES)
-            current = current_deals(apply_deal_updates(deals, own_edits)[0])
+            current = kept(current_deals(apply_deal_updates(deals, own_edits)[0]))
             buyers = current.where("closed_won").select(F.col("primary_contact_id").alias("contact_id"))
             journeys = prepare.distinct_touches(recall(buyers, f"{table}/touches", "contact_id", TOUCH_SCHEMA))
             # A deal without credit, such as one reopened or deleted, gets a row without a channel.
