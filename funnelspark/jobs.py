@@ -12,9 +12,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelspark import session, settings
-from funnelspark.operators import (attribution, cohorts, deal_history as history, deal_walk, executive, funnel, leads,
-                                   overlap, people, prepare, quality, reach, reports, revenue, scenarios, shapley,
-                                   survival, velocity)
+from funnelspark.operators import (attribution, change_points, cohorts, deal_history as history, deal_walk, executive,
+                                   funnel, journeys, leads, overlap, people, prepare, quality, reach, reports, revenue,
+                                   scenarios, shapley, survival, velocity)
 from funnelspark.plans import runs
 from funnelspark.plans.longform import sections_to_long
 from funnelspark.sources.tables import load_tables
@@ -624,3 +624,24 @@ def shapley_attribution(spark: SparkSession, path: str) -> DataFrame:
 def campaign_overlap(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return overlap.campaign_overlap(t.campaigns, t.contacts, t.touchpoints)
+
+
+def journey_patterns(spark: SparkSession, path: str, min_percent: float = 1.0) -> DataFrame:
+    return journeys.journey_patterns(*_cot(spark, path), session.scratch_folder(spark, "journey_patterns"), min_percent)
+
+
+def lead_score_backtest(spark: SparkSession, path: str, split: _dt.date = _dt.date(2025, 1, 1),
+                        days: int = 30) -> DataFrame:
+    return leads.lead_score_backtest(*_cot(spark, path), session.scratch_folder(spark, "backtest"), split, days)
+
+
+def metric_change_points(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return change_points.metric_change_points(t.contacts, t.touchpoints)
+
+
+def nightly_refresh(spark: SparkSession, path: str, published: str | None = None) -> DataFrame:
+    """This night's results; the table `published` is replaced by them if revenue reconciles."""
+    t = _t(spark, path)
+    return runs.nightly_refresh(t.contacts, t.opportunities, t.deal_updates, t.touchpoints, t.campaigns,
+                                published or session.scratch_folder(spark, "published"))

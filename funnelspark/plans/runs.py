@@ -11,9 +11,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 
 from funnelspark import settings
-from funnelspark.operators import attribution, cohorts, funnel, prepare, revenue, velocity
+from funnelspark.operators import attribution, cohorts, executive, funnel, prepare, quality, revenue, velocity
 from funnelspark.plans.longform import sections_to_long
 from funnelspark.session import scratch_folder, stored
+from funnelspark.sources import versions
+from funnelspark.sources.deals import apply_deal_updates, current_deals
 
 
 def attribution_run(contacts: DataFrame, opportunities: DataFrame, touchpoints: DataFrame,
@@ -116,3 +118,30 @@ def dashboard_data(accounts: DataFrame, contacts: DataFrame, opportunities: Data
                    as_of: _dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
     """All dashboard frames in one long result."""
     return sections_to_long(dashboard_frames(accounts, contacts, opportunities, touchpoints, campaigns, as_of))
+
+
+def nightly_refresh(contacts: DataFrame, opportunities: DataFrame, deal_updates: DataFrame, touchpoints: DataFrame,
+                    campaigns: DataFrame, published: str, tolerance_pct: float = 5.0) -> DataFrame:
+    """KPIs, channel credit, top campaigns and their checks from the raw feeds, in long form.
+
+    Deal edits are applied first, and all sections see the deals as edited. The table `published` (see
+    `sources.versions`) gets all sections at once, and only where the revenue credited by time decay is within
+    `tolerance_pct` % of won revenue. Otherwise it stays as it was. The result is this run's in either case: its 'checks'
+    section tells whether it was published.
+    """
+    spark = contacts.sparkSession
+    folder = scratch_folder(spark, "nightly")
+    deals = stored(current_deals(apply_deal_updates(opportunities, deal_updates)[0]), f"{folder}/deals")
+    touches = stored(prepare.touches_of(prepare.won_deals(contacts, deals), touchpoints), f"{folder}/won_touches")
+    credit = stored(attribution.credit_by_channel(attribution.channel_journeys(contacts, deals, touches),
+                                                  ["time_decay", "linear"]), f"{folder}/credit")
+    checks = stored(quality.revenue_reconciliation_from(credit, deals, tolerance_pct), f"{folder}/checks")
+    result = stored(sections_to_long({
+        "kpis": (executive.kpi_summary(contacts, deals), []),
+        "channels": (credit.where("model = 'time_decay'"), ["channel"]),
+        "campaigns": (revenue.top_campaigns_linear(contacts, deals, touches, campaigns), ["campaign_name"]),
+        "checks": (checks, ["model"]),
+    }), f"{folder}/result")
+    if not checks.where("model = 'time_decay' and passed").isEmpty():
+        versions.write(result, published)
+    return result
