@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,52 +13,38 @@ from funnelspark.functions import text
 from funnelspark.operators import prepare
 
 WEEK = 7
-SHUFFLES = 999
 COLUMNS = ("metric string, part string, changed_on date, daily_before double, daily_after double, change_pct double,"
-           " p_value double")
-
-
-def _largest_step(values: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of `values`: the best place to cut it in two, and how far the two means then differ, weighted by length.
-
-    Both sides keep at least `shortest` values.
-    """
-    n = values.shape[1]
-    cuts = np.arange(shortest, n - shortest + 1)
-    sums = np.cumsum(values - values.mean(axis=1, keepdims=True), axis=1)[:, cuts - 1]
-    steps = np.round(np.abs(sums) * np.sqrt(n / (cuts * (n - cuts))), 9)  # so rounding errors make no step
-    best = steps.argmax(axis=1)
-    return cuts[best], steps[np.arange(len(values)), best]
+           " deviations double")
 
 
-def change_points(counts: np.ndarray, alpha: float = 0.002, shortest: int = 4 * WEEK) -> list[tuple[int, float]]:
-    """(index, p-value) of every day on which the level of a daily series shifts for at least `shortest` days.
+def change_points(counts: np.ndarray, alpha: float = 0.01, weeks: int = 8) -> list[tuple[int, float]]:
+    """(index, standard deviations) of every day on which a daily series leaves the course it was on.
 
-    Counts are put on a scale on which chance varies alike at any level, and freed of each weekday's usual distance from
-    its week's mean. A stretch is cut where its two sides differ most, if at most a share `alpha` of random orders of its
-    weeks shows as large a difference; then both sides are searched in turn. So no limit depends on a series' volume.
+    Before and after each day, a line is fitted through the means of `weeks` weeks. Where the two lines meet that day the
+    series goes on as before, however it grows; where they do not, it has shifted. Whole weeks cancel each weekday's usual
+    level. How far lines miss each other by chance is told from the series' own two-week means, and a shift must exceed
+    what chance shows anywhere in the series with probability `alpha`. So no limit depends on a series' volume.
+    Shifts in the first and last `weeks` weeks cannot be told yet, and in very large volumes growth that bends sharply
+    within that time, as when a channel has only just begun, passes for a shift.
     """
-    scaled = 2 * np.sqrt(counts + 0.375)
-    weeks = len(counts) // WEEK
-    if weeks:
-        whole = scaled[:weeks * WEEK].reshape(weeks, WEEK)
-        rhythm = np.median(whole - whole.mean(axis=1, keepdims=True), axis=0)
-        scaled = scaled - np.resize(rhythm, len(scaled))
-    rng = np.random.default_rng(0)
-    found, open_stretches = [], [(0, len(counts))]
-    while open_stretches:
-        start, end = open_stretches.pop()
-        if end - start < 2 * shortest:
-            continue
-        own = scaled[start:end]
-        (cut,), (step,) = _largest_step(own[None], shortest)
-        blocks = own[:len(own) // WEEK * WEEK].reshape(-1, WEEK)
-        orders = rng.permuted(np.tile(np.arange(len(blocks)), (SHUFFLES, 1)), axis=1)
-        _, by_chance = _largest_step(blocks[orders].reshape(SHUFFLES, -1), shortest)
-        p = (1 + (by_chance >= step).sum()) / (SHUFFLES + 1)
-        if p <= alpha:
-            found.append((start + int(cut), float(p)))
-            open_stretches += [(start, start + cut), (start + cut, end)]
+    margin = weeks * WEEK
+    days = np.arange(margin, len(counts) - margin + 1)
+    if not len(days):
+        return []
+    scaled = 2 * np.sqrt(counts + 0.375)  # here chance varies alike at any level, by 1 if events are independent
+    by_week = np.convolve(scaled, np.ones(WEEK) / WEEK, "valid")
+    # Weights that turn weekly means into the value of their line on the day at which the weeks begin or end.
+    weights = np.linalg.pinv(np.column_stack([np.ones(weeks), np.arange(weeks) + 0.5]))[0]
+    steps = sum(w * (by_week[days + i * WEEK] - by_week[days - (i + 1) * WEEK]) for i, w in enumerate(weights))
+    pairs = scaled[:len(scaled) // (2 * WEEK) * 2 * WEEK].reshape(-1, 2 * WEEK).mean(axis=1)
+    noise = 1.4826 * np.median(np.abs(np.diff(pairs, 2))) * np.sqrt(2 * WEEK / 6)
+    deviations = np.abs(steps) / (max(noise, 1.0) * np.sqrt(2 * (weights ** 2).sum() / WEEK))
+    limit = NormalDist().inv_cdf(1 - alpha / 2 / len(days))
+    found = []
+    while deviations.max() > limit:
+        best = int(deviations.argmax())
+        found.append((int(days[best]), float(deviations[best])))
+        deviations[max(best - margin, 0):best + margin] = 0  # days whose lines cross this shift
     return sorted(found)
 
 
@@ -74,12 +62,12 @@ def daily_volumes(contacts: DataFrame, touchpoints: DataFrame) -> DataFrame:
         "metric", "part", "day").agg(F.sum("n").alias("n"))
 
 
-def metric_change_points(contacts: DataFrame, touchpoints: DataFrame, alpha: float = 0.002) -> DataFrame:
-    """Lasting shifts of every series of `daily_volumes`, with the mean daily count before and after each.
+def metric_change_points(contacts: DataFrame, touchpoints: DataFrame, alpha: float = 0.01) -> DataFrame:
+    """Lasting shifts of every series of `daily_volumes`, with the mean daily count in the four weeks before and after.
 
-    Means run from the shift before to the next one. Days without a count are zero, from the metric's first day to its
-    last, so a channel that falls silent shows too. change_pct is null where the level before was zero. A series is
-    one number per day, so it fits one task whatever the volume behind it.
+    Days without a count are zero, from the metric's first day to its last, so a channel that falls silent shows too.
+    change_pct is null where there was nothing before. A series is one number per day, so it fits one task whatever the
+    volume behind it.
     """
     volumes = daily_volumes(contacts, touchpoints)
     span = volumes.where("part = 'all'").groupBy("metric").agg(F.min("day").alias("first"), F.max("day").alias("last"))
@@ -88,11 +76,11 @@ def metric_change_points(contacts: DataFrame, touchpoints: DataFrame, alpha: flo
         metric, part, first, last = series.iloc[0][["metric", "part", "first", "last"]]
         days = pd.date_range(first, last)
         counts = pd.Series(series["n"].to_numpy(float), pd.to_datetime(series["day"])).reindex(days, fill_value=0.0).to_numpy()
-        points = change_points(counts, alpha)
-        edges = [0, *[at for at, _ in points], len(counts)]
-        levels = [counts[a:b].mean() for a, b in zip(edges, edges[1:])]
-        rows = [(metric, part, days[at].date(), before, after, 100 * (after - before) / before if before else None, p)
-                for (at, p), before, after in zip(points, levels, levels[1:])]
+        rows = []
+        for at, deviations in change_points(counts, alpha):
+            before, after = counts[at - 4 * WEEK:at].mean(), counts[at:at + 4 * WEEK].mean()
+            change = 100 * (after - before) / before if before else None
+            rows.append((metric, part, days[at].date(), before, after, change, deviations))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in COLUMNS.split(",")])
 
     return volumes.join(span, "metric").groupBy("metric", "part").applyInPandas(shifts, COLUMNS)

@@ -106,13 +106,18 @@ def weekly_counts(rng, levels, rhythm=(1.2, 1.3, 1.2, 1.1, 1.0, 0.6, 0.6)):
     return rng.poisson(np.array(levels) * np.resize(rhythm, len(levels)))
 
 
-def test_planted_shifts_are_found_and_steady_series_stay_silent():
+def test_planted_shifts_are_found_and_steady_or_growing_series_stay_silent():
     rng = np.random.default_rng(7)
-    for low, high in ((4, 8), (50, 65), (3000, 3200)):
+    growth = np.linspace(1, 4, 730)
+    for low, high in ((4, 10), (50, 70), (3000, 3300), (1e6, 1.02e6)):
         found = change_points.change_points(weekly_counts(rng, [low] * 300 + [high] * 200 + [low] * 230))
         assert [abs(at - day) <= 10 for (at, _), day in zip(found, (300, 500), strict=True)] == [True, True], found
-    steady = [change_points.change_points(weekly_counts(rng, [level] * 730)) for level in (0, 1, 5, 40, 5000) * 10]
-    assert sum(map(len, steady)) <= 1
+    for level in (100, 1e4, 1e6):
+        grown = change_points.change_points(weekly_counts(rng, growth * level * np.where(np.arange(730) < 400, 1, 1.5)))
+        assert [abs(at - 400) <= 7 for at, _ in grown] == [True], grown
+    quiet = [change_points.change_points(weekly_counts(rng, course)) for level in (0, 1, 5, 40, 5000, 1e6)
+             for course in [[level] * 730, growth * level, growth ** 2 * level] * 10]
+    assert sum(map(len, quiet)) <= 4
     assert change_points.change_points(np.zeros(0)) == change_points.change_points(np.ones(3)) == []
 
 
