@@ -272,8 +272,8 @@ def data_driven(contacts: DataFrame, opportunities: DataFrame, touchpoints: Data
                 coefficients: dict | None = None) -> DataFrame:
     """Split all won revenue and deals over channels by regression scores.
 
-    Paid_Search, Events, Webinar and Email score |coefficient| of their flag; every other channel of the
-    won journeys shares what is left of 1. With fewer than ten converted contacts, one label class or a
+    Paid_Search, Events, Webinar and Email score |coefficient| of their flag, even where no won journey has them;
+    every other channel of the won journeys shares what is left of 1. With fewer than ten converted contacts, one label class or a
     zero score total, the result is the time-decay credit under this model's label.
 
     Channels are normalised to a fixed vocabulary, so the channels of won journeys are at most that
@@ -300,7 +300,7 @@ def data_driven(contacts: DataFrame, opportunities: DataFrame, touchpoints: Data
     present = list(facts["channels"] or [])
     k = len(present)
     rest = max(0.0, 1.0 - named_total) / max(1, k - 4)
-    scores = [(ch, named.get(ch, rest)) for ch in present]
+    scores = [(ch, named.get(ch, rest)) for ch in sorted({*present, *named})]
     if sum(score for _, score in scores) <= 0:
         return fallback
     scored = spark.createDataFrame(scores, "channel string, score double")

@@ -246,8 +246,8 @@ def derive_lead_status(contacts: DataFrame, opportunities: DataFrame) -> DataFra
             .withColumn("agrees", agrees))
 
 
-def stage_history(contacts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One stay per milestone a lead reached, built row-locally (no shuffle), with the contact's columns `keep`.
+def stays_of_lead() -> Column:
+    """A lead's stays, one per milestone in funnel order; `entered_date` is null for those it never reached.
 
     Entry dates are raised to the previous stay's entry when earlier (a running maximum, which
     `greatest` gives directly since it skips NULLs). A stay followed by a later reached stage exits on
@@ -276,7 +276,12 @@ def stage_history(contacts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         reason = F.when(nxt.isNotNull(), F.lit("Converted")).otherwise(terminal)
         stays.append(F.struct(F.lit(name).alias("stage_name"), entered[i].alias("entered_date"),
                               exited.alias("exited_date"), reason.alias("exit_reason")))
-    exploded = contacts.select("contact_id", "account_id", *keep, F.inline(F.array(*stays)))
+    return F.array(*stays)
+
+
+def stage_history(contacts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One stay per milestone a lead reached, built row-locally (no shuffle), with the contact's columns `keep`."""
+    exploded = contacts.select("contact_id", "account_id", *keep, F.inline(stays_of_lead()))
     return (exploded.filter(F.col("entered_date").isNotNull())
             .select("contact_id", "account_id", "stage_name", "entered_date", "exited_date",
                     F.datediff("exited_date", "entered_date").alias("days_in_stage"), "exit_reason", *keep))

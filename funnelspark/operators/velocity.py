@@ -41,16 +41,15 @@ def deal_velocity(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
 def stage_transitions(contacts: DataFrame) -> DataFrame:
     """Per (from, to) stage: moves to the stage(s) entered on the contact's next later entry date.
 
-    Stays of one contact are few (one per milestone), so a window per contact is bounded.
+    A contact's stays all come from its own row, so only the finished counts are shuffled.
     """
-    h = prepare.stage_history(contacts)
-    days = h.groupBy("contact_id", "entered_date").agg(F.collect_list("stage_name").alias("_stages"))
-    w = Window.partitionBy("contact_id").orderBy("entered_date")
-    nxt = days.select("contact_id", "entered_date", F.lead("_stages").over(w).alias("_next"))
-    pairs = (h.filter(F.col("stage_name").isin(*settings.ACTIVE_STAGES))
-             .join(nxt.filter(F.col("_next").isNotNull()), ["contact_id", "entered_date"])
-             .select(F.col("stage_name").alias("from_stage"), F.explode("_next").alias("to_stage"),
-                     "days_in_stage"))
+    stays = (contacts.select(prepare.stays_of_lead().alias("stays")).select("stays", F.inline("stays"))
+             .where(F.col("stage_name").isin(*settings.ACTIVE_STAGES)))
+    later = F.filter("stays", lambda s: s["entered_date"] > F.col("entered_date"))
+    moved = stays.withColumn("next_date", F.array_min(F.transform(later, lambda s: s["entered_date"])))
+    pairs = (moved.withColumn("next", F.explode(F.filter("stays", lambda s: s["entered_date"] == F.col("next_date"))))
+             .select(F.col("stage_name").alias("from_stage"), F.col("next.stage_name").alias("to_stage"),
+                     F.datediff("exited_date", "entered_date").alias("days_in_stage")))
     return pairs.groupBy("from_stage", "to_stage").agg(
         F.count(F.lit(1)).alias("transitions"), F.avg("days_in_stage").alias("avg_days"),
         F.min("days_in_stage").cast("int").alias("min_days"))

@@ -5,8 +5,8 @@ the current value of a field is the one carried by the deal's latest edit that s
 deal and field, the latest edit applied, and keeps deleted deals as marked rows. So a feed may arrive in any order,
 in parts over several merges, or again: the table ends up the same.
 
-The table is a folder of numbered versions. A merge writes a new one and readers take the latest that is complete,
-so a crash loses nothing. Old versions are left for the table's owner to remove.
+The table and the updates of unknown deals are kept as numbered versions (see `sources.versions`). A merge writes only
+the deals that its feed edits, so its cost follows the feed and not the table.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelspark.sources import versions
+
 FIELDS = ("stage", "amount", "win_probability", "close_date")
 STATE_COLUMNS = ("opportunity_id", "account_id", "primary_contact_id", "stage", "amount", "win_probability",
                  "close_date", "closed_won", "last_updated_at")
@@ -55,31 +57,25 @@ def current_deals(merged: DataFrame) -> DataFrame:
     return shown.withColumn("closed_won", F.coalesce(F.col("stage") == "Closed_Won", F.lit(False)))
 
 
-def _versions(spark: SparkSession, table: str) -> tuple[int, int]:
-    """Numbers of the latest complete version and of the latest begun; 0 for none."""
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = new_path(table).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    begun = [int(f.getPath().getName()[1:]) for f in fs.listStatus(new_path(table))] if fs.exists(
-        new_path(table)) else []
-    complete = [n for n in begun if fs.exists(new_path(f"{table}/v{n:06d}/deals/_SUCCESS"))]
-    return max(complete, default=0), max(begun, default=0)
-
-
 def merge_deal_updates(spark: SparkSession, table: str, updates: DataFrame,
                        deals: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge `updates` into the deal table; return (current deals, all updates quarantined so far).
 
-    `deals` gives the first version's rows and is needed only where the table does not exist yet.
+    `deals` gives the table's first rows and is needed only where it does not exist yet. The deals are written last, so
+    a merge that was stopped can be run again.
     """
-    latest, begun = _versions(spark, table)
-    if latest:
-        deals = spark.read.parquet(f"{table}/v{latest:06d}/deals")
-    elif deals is None:
-        raise ValueError(f"no deal table at {table} and no deals to begin it with")
-    merged, unknown = apply_deal_updates(deals, updates)
-    if latest:
-        unknown = unknown.union(spark.read.parquet(f"{table}/v{latest:06d}/quarantine")).distinct()
-    version = f"{table}/v{begun + 1:06d}"
-    unknown.write.parquet(f"{version}/quarantine")
-    merged.write.parquet(f"{version}/deals")  # last: it makes the version complete
-    return current_deals(spark.read.parquet(f"{version}/deals")), spark.read.parquet(f"{version}/quarantine")
+    held, quarantine = f"{table}/deals", f"{table}/quarantine"
+    if not versions.is_complete(spark, held):
+        if deals is None:
+            raise ValueError(f"no deal table at {table} and no deals to begin it with")
+        merged, unknown = apply_deal_updates(deals, updates)
+        versions.write(unknown, quarantine)
+        versions.write(merged, held)
+    else:
+        edited = versions.read(spark, held, "opportunity_id").join(
+            updates.select("opportunity_id").distinct(), "opportunity_id", "left_semi")
+        merged, unknown = apply_deal_updates(edited, updates)
+        versions.write_part(unknown, quarantine, "update_id")
+        versions.write_part(merged, held, "opportunity_id")
+    return (current_deals(versions.read(spark, held, "opportunity_id")),
+            versions.read(spark, quarantine, "update_id"))

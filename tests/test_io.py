@@ -98,8 +98,11 @@ def test_deal_merge_matches_replay_and_is_idempotent(spark, tmp_path):
     assert merged[2]["amount"] == 55.0 and merged[2]["last_updated_at"] == t0 + dt.timedelta(days=1)
     newest_first = [feed.where("update_id > 2"), feed.where("update_id <= 2"), feed.orderBy(F.rand(7))]
     assert state("parts", newest_first) == (merged, unknown)
-    (tmp_path / "whole" / "v000002" / "deals").mkdir(parents=True)  # a merge that broke off
+    (tmp_path / "whole" / "deals" / "part-000000002").mkdir()  # a merge that broke off
     assert state("whole", [feed]) == (merged, unknown)
+    deals.merge_deal_updates(spark, str(tmp_path / "whole"), feed.where("update_id = 5"))
+    written = spark.read.parquet(str(tmp_path / "whole" / "deals" / "part-000000004"))
+    assert [r["opportunity_id"] for r in written.collect()] == [2]  # deals without edits are not written again
 
 
 def _write_feed(spark, rows, feed):

@@ -1,10 +1,12 @@
 """The conversion regression matches an independent Newton solve of the same penalised objective."""
 
+import datetime as dt
 import os
 
 import numpy as np
 import pytest
 
+from builders import journey, ts
 from funnelspark.operators import attribution
 from funnelspark.sources.tables import load_tables
 
@@ -49,6 +51,13 @@ def test_data_driven_splits_all_won_revenue(spark, data_dir):
     assert {r["model"] for r in dd} == {"data_driven"}
 
 
+def test_flagged_channels_take_part_without_touches(spark):
+    tables = journey(spark, [("Email", ts(1, 1)), ("Direct", ts(1, 2))], 1000.0, dt.date(2024, 2, 1))
+    fitted = {"paid_search": 0.1, "events": -0.2, "webinar": 0.0, "email": 0.3, "_positives": 10}
+    got = {r["channel"]: r["attributed_revenue"] for r in attribution.data_driven(*tables, fitted).collect()}
+    assert got == {"Paid_Search": 100.0, "Events": 200.0, "Webinar": 0.0, "Email": 300.0, "Direct": 400.0}
+
+
 def damped_newton(x, y, w, iters=200):
     """Newton with step halving on sum w·log-loss + 0.5·|β|², an independent check of the fit."""
     n, k = x.shape
