@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
@@ -37,21 +38,43 @@ def spherical_means(rows: np.ndarray, cells: int, rounds: int = 10) -> np.ndarra
 
 
 def fit_cells(vectors: DataFrame, cell_rows: int, max_cells: int, sample_rows: int) -> dict[int, np.ndarray]:
-    """Centres for each vector length, fitted on at most `sample_rows` vectors chosen by a hash."""
-    n = vectors.count()
-    cells = int(min(max_cells, max(1, n // cell_rows)))
+    """Centres for each vector length, fitted on at most `sample_rows` vectors chosen by a hash.
+
+    Only vectors of one label meet, so there is a cell per `cell_rows` vectors of the largest label.
+    """
+    largest = vectors.groupBy("label", F.size("vector")).count().agg(F.max("count")).first()[0] or 0
+    cells = min(max_cells, max(1, largest // cell_rows))
     sample = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(sample_rows).toPandas()["vector"]
     return {size: spherical_means(unit_rows(list(own)), cells) for size, own in sample.groupby(sample.map(len))}
 
 
+def near_pairs(a: np.ndarray, b: np.ndarray, least: float, same: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (i, j) of unit rows with a[i] @ b[j] >= `least`, a stretch of `a` at a time; with `same` (b is a) only i < j.
+
+    Products are taken in single precision; those too close to `least` for its rounding are taken again in double.
+    """
+    short, slack = b.astype(np.float32), (b.shape[1] + 8) * 2.0 ** -23
+    for start in range(0, len(a), 256):
+        first = start if same else 0
+        near = a[start:start + 256].astype(np.float32) @ short[first:].T
+        i, j = np.divmod(np.flatnonzero(near >= least - slack), near.shape[1])
+        sure = near[i, j] > least + slack
+        for at in np.array_split(np.flatnonzero(~sure), 1 + len(sure) // 65536):
+            sure[at] = np.einsum("nd,nd->n", a[start + i[at]], b[first + j[at]]) >= least
+        i, j = i[sure] + start, j[sure] + first
+        yield (i[i < j], j[i < j]) if same else (i, j)
+
+
 def near_duplicates(rows: DataFrame, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
-                    label_col: str = "label", cell_rows: int = 8192, part_rows: int = 2048, max_cells: int = 256,
+                    label_col: str = "label", cell_rows: int = 16_384, part_rows: int = 16_384, max_cells: int = 256,
                     sample_rows: int = 20_000) -> DataFrame:
     """(id, n_links, component, kept) for every row: links to vectors of the same label with cosine >= `least`.
 
     No link is lost at the border of two cells: a vector also visits each cell whose dividing plane is close enough
-    for a linked vector to lie beyond it. Equal vectors are compared once, whatever their number. Large cells are cut
-    into parts, and every two parts meet in a task of their own, which returns counts and a forest, not pairs.
+    for a linked vector to lie beyond it. Equal vectors are compared once, whatever their number. The vectors at home in
+    a cell and its visitors are cut into parts, and every two parts meet in a group of their own, which returns counts
+    and a forest, not pairs. Visitors do not meet each other, so no two vectors are compared twice. Where vectors form no
+    clusters, all those of a label are compared.
 
     Vectors that are null, zero or hold null or non-finite components, rows without a label or an id, and vectors of
     different length link with nothing: they have no links, form their own component and are kept. Repeated rows
@@ -80,28 +103,34 @@ def near_duplicates(rows: DataFrame, least: float = 0.93, id_col: str = "vec_id"
 
     dealt = (distinct.select("*", F.posexplode(cells_of("vector")).alias("visit", "cell"))
              .withColumn("length", F.size("vector")))
-    cell = ["label", "length", "cell"]
-    parts = written(dealt.groupBy(*cell).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts")), "cells")
-    met = (dealt.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("first"), "parts").cast("int"))
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cell, visits = ["label", "length", "cell"], F.col("visit") > 0
+
+    def parts_of(rows: Column) -> Column:
+        return F.ceil(F.count_if(rows) / part_rows).cast("int")
+
+    parts = written(dealt.groupBy(*cell).agg(parts_of(~visits).alias("homes"), parts_of(visits).alias("guests"))
+                    .where("homes > 0"), "cells")
+    # The parts at home are numbered before those of visitors and meet all parts; visitors meet only those at home.
+    mixed = F.xxhash64("first")
+    met = (dealt.join(parts, cell)
+           .withColumn("part", F.when(visits, F.col("homes") + F.pmod(mixed, "guests")).otherwise(F.pmod(mixed, "homes")))
+           .withColumn("last", F.col("homes") - 1 + F.when(visits, 0).otherwise(F.col("guests")))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
            .select(*cell, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part",
-                   (F.col("visit") > 0).alias("visits"), "first", "copies", "vector"))
+                   "first", "copies", "vector"))
 
     def compare(key: tuple[Any, ...], rows: pd.DataFrame) -> pd.DataFrame:
-        side = (rows["part"] == key[4]).to_numpy()
-        a, b = (np.arange(len(rows)),) * 2 if key[3] == key[4] else (np.flatnonzero(~side), np.flatnonzero(side))
-        ids, copies, visits = (rows[c].to_numpy() for c in ("first", "copies", "visits"))
+        same, lower = key[3] == key[4], (rows["part"] == key[3]).to_numpy()
+        a, b = np.flatnonzero(lower), np.flatnonzero(lower if same else ~lower)
+        ids, copies = rows["first"].to_numpy(), rows["copies"].to_numpy()
         group, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
         if len(a) and len(b):
             units = unit_rows(list(rows["vector"]))
-            near = (units[a] @ units[b].T >= least) & ~(visits[a][:, None] & visits[b])
-            if key[3] == key[4]:
-                np.fill_diagonal(near, False)
-            links[a] += near @ copies[b]
-            if key[3] != key[4]:
-                links[b] += copies[a] @ near
-            i, j = np.nonzero(near)
-            group = join_groups(group, a[i], b[j])
+            for i, j in near_pairs(units[a], units[b], least, same):
+                i, j = a[i], b[j]
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                group = join_groups(group, i, j)
         linked = links > 0
         return pd.DataFrame({"first": ids[linked], "links": links[linked], "joined": ids[group[linked]]})
 

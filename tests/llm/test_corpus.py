@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import plain
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,18 @@ def test_vector_groups_equal_all_pairs(spark):
     assert vector_dedup.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_vectors_are_compared_once_and_in_double_precision(spark):
+    rng = np.random.default_rng(5)
+    rows = vector_dedup.unit_rows(rng.normal(size=(700, 3)))
+    exact = rows @ rows.T
+    least = float(exact[3, 400])  # single precision alone cannot tell which side this pair is on
+    i, j = map(np.concatenate, zip(*vector_dedup.near_pairs(rows, rows, least + 1e-12, same=True)))
+    assert sorted(zip(i, j)) == sorted(zip(*np.nonzero(np.triu(exact >= least + 1e-12, 1))))
+    # Ten labels of 30 vectors: none fills a cell, so no vector has to visit a second one.
+    table = spark.createDataFrame([(n % 10, rows[n].tolist()) for n in range(300)], "label int, vector array<double>")
+    assert {size: len(cells) for size, cells in vector_dedup.fit_cells(table, 50, 256, 1000).items()} == {3: 1}
+
+
 def test_fingerprint_groups_equal_all_pairs(spark):
     rng = random.Random(4)
     base = [rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(300)]
