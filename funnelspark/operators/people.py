@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelspark.functions import text
@@ -10,49 +10,47 @@ from funnelspark.operators.graph import components
 from funnelspark.session import scratch_folder, stored
 
 
-def edit_keys(value: Column) -> Column:
-    """Keys (key, other, whole) of which two texts one edit apart share one, and no other texts do.
+def shortened(scope: Column, value: Column) -> Column:
+    """`value` and all it becomes by dropping one character: (key, other, place, letter) for each.
 
-    One edit replaces a character (the texts agree but for what stands at one place), swaps two neighbours (they agree
-    but for the order at two places) or drops a character (one text is what the other leaves). Only the last kind ties
-    texts to one of them rather than to each other: there the text itself is marked `whole`, its shortened forms are
-    not. Two hashes make a key of 128 bits. A text of n characters has about 3 n keys.
+    `key` and `other` are hashes, of 96 bits together, of the scope and what is left. `place` and `letter` tell the
+    dropped character; the whole text has place 0 and no letter.
     """
-    length = F.length(value)
-
-    def key(whole: bool, *parts: Column) -> Column:
-        return F.struct(F.xxhash64(*parts).alias("key"), F.xxhash64(F.lit(1), *parts).alias("other"),
-                        F.lit(whole).alias("whole"))
-
-    def rest(at: Column, skipped: int) -> Column:
-        return value.substr(at + skipped, length)
+    def left(text: Column, place: Column, letter: Column) -> Column:
+        return F.struct(F.xxhash64(scope, text).alias("key"), F.hash(scope, text).alias("other"), place.alias("place"),
+                        letter.alias("letter"))
 
-    places = F.sequence(F.lit(1), length)
-    replaced = F.transform(places, lambda at: key(True, F.lit("replaced"), at, value.substr(F.lit(1), at - 1), rest(at, 1)))
-    dropped = F.transform(places, lambda at: key(
-        False, F.lit("dropped"), F.concat(value.substr(F.lit(1), at - 1), rest(at, 1))))
-    swapped = F.transform(F.slice(places, 2, length), lambda at: key(
-        True, F.lit("swapped"), at, value.substr(F.lit(1), at - 2), F.array_sort(F.array(
-            value.substr(at - 1, F.lit(1)), value.substr(at, F.lit(1)))), rest(at, 1)))
-    return F.concat(replaced, dropped, swapped, F.array(key(True, F.lit("dropped"), value)))
+    length = F.length(value)
+    dropped = F.transform(F.sequence(F.lit(1), length), lambda at: left(
+        F.concat(value.substr(F.lit(1), at - 1), value.substr(at + 1, length)), at, F.ascii(value.substr(at, F.lit(1)))))
+    return F.concat(F.array(left(value, F.lit(0), F.lit(None).cast("int"))), dropped)
 
 
 def similar_links(values: DataFrame) -> DataFrame:
     """Links (a, b) that join the contacts of `values` (contact_id, scope, value) with values at most one edit apart.
 
     Only values of one scope are compared. Equal values are collapsed first, so one that a great many contacts share
-    costs no more than any other, and those of one key differ in one character: no pairs are formed, each key links its
-    values to one of them.
+    costs no more than any other. Two values one edit apart leave the same text when the right character is dropped:
+    the same place in both if one was replaced, neighbouring places and the same character if two were swapped, none in
+    the shorter one if one was added. No pairs are formed: each value is linked to one other of each kind. A value of n
+    characters is sent out as n + 1 rows of five numbers.
     """
     spark = values.sparkSession
     own = values.select("contact_id", F.struct("scope", "value").alias("text"))
     firsts = stored(own.groupBy("text").agg(F.min("contact_id").alias("first")), scratch_folder(spark, "values"))
     equal = own.join(firsts, "text").select(F.col("contact_id").alias("a"), F.col("first").alias("b"))
-    keys = firsts.select("first", "text.scope", F.inline(edit_keys(F.col("text.value"))))
-    groups = (keys.groupBy("scope", "key", "other")
-              .agg(F.min(F.when(F.col("whole"), F.col("first"))).alias("b"), F.collect_set("first").alias("all"))
-              .where("b IS NOT NULL AND size(all) > 1"))
-    return equal.union(groups.select(F.explode("all").alias("a"), "b")).where("a != b")
+
+    left = Window.partitionBy("key", "other")
+    before = Window.partitionBy("key", "other", "letter").orderBy("place")
+    shared = (firsts.select("first", F.inline(shortened(F.col("text.scope"), F.col("text.value"))))
+              .select("*", F.min("first").over(left).alias("low"), F.max("first").over(left).alias("high"),
+                      F.min(F.when(F.col("place") == 0, F.col("first"))).over(left).alias("shorter"))
+              .where("low != high"))
+    alike = Window.partitionBy("key", "other", "place")
+    neighbour = F.lag("place").over(before) == F.col("place") - 1
+    near = shared.select("first", "shorter", F.min("first").over(alike).alias("replaced"),
+                         F.when(neighbour, F.lag("first").over(before)).alias("swapped"))
+    return equal.union(near.select("first", F.explode(F.array("shorter", "replaced", "swapped")))).where("a != b")
 
 
 def similar_leads(contacts: DataFrame) -> DataFrame:

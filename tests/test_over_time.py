@@ -1,6 +1,7 @@
 """Survival, misspelt people, reach, deal history, sessions and running credit against plain Python versions."""
 
 import datetime as dt
+import itertools
 import os
 import random
 from collections import Counter, defaultdict
@@ -124,6 +125,23 @@ def test_misspelt_people(spark):
     assert people.similar_leads(contacts.limit(0)).count() == 0
 
 
+def test_short_texts_link_when_one_edit_apart(spark):
+    texts = ["".join(t) for n in (1, 2, 3, 4) for t in itertools.product("ab𝒳", repeat=n)]
+    values = spark.createDataFrame(list(enumerate(texts)), "contact_id long, value string").withColumn(
+        "scope", F.lit(None).cast("long"))
+
+    def near(a, b):
+        a, b = sorted((a, b), key=len)
+        changed = [i for i in range(len(a)) if a[i] != b[i]]
+        swapped = len(changed) == 2 and changed[1] == changed[0] + 1 and a[changed[0]:][:2] == b[changed[0]:][1::-1]
+        return len(changed) == 1 or swapped if len(a) == len(b) else a in [b[:i] + b[i + 1:] for i in range(len(b))]
+
+    assert all(near(texts[a], texts[b]) for a, b in people.similar_links(values).collect())
+    # A text of n characters is sent out as n + 1 rows.
+    sent = values.select(F.size(people.shortened(F.col("scope"), F.col("value"))), F.length("value") + 1)
+    assert all(rows == expected for rows, expected in sent.collect())
+
+
 def test_similar_leads_hold_all_duplicates(spark, base):
     similar = jobs.similar_leads(spark, base).toPandas().set_index("contact_id").surviving_id
     exact = jobs.lead_duplicates(spark, base).toPandas()
