@@ -141,6 +141,24 @@ def test_touch_stream_survives_restarts(spark, tmp_path):
     assert touch_streams.read_touch_table(spark, table).count() == 3
 
 
+def test_only_touches_that_came_twice_are_collapsed(spark, tmp_path, monkeypatch):
+    table, collapse, collapsed = str(tmp_path / "table"), touch_streams.collapse_copies, []
+
+    def watched(touches):
+        collapsed.append(sorted(r[0] for r in touches.select("touchpoint_id").collect()))
+        return collapse(touches)
+
+    monkeypatch.setattr(touch_streams, "collapse_copies", watched)
+    for batch, ids in enumerate([[1, 2, 2, 3], [3, 4, 5, 5, 1]]):
+        rows = [{"touchpoint_id": i, "contact_id": 1, "channel": "Email", "touchpoint_timestamp": ts(1 + i % 2, 1),
+                 "ingested_at": ts(4 + batch, 1 + n)} for n, i in enumerate(ids)]
+        touch_streams.append_new_touches(table)(touchpoints(spark, rows), batch)
+    assert collapsed == [[2, 2], [5, 5]]
+    stored = {r["touchpoint_id"]: r["ingested_at"] for r in touch_streams.read_touch_table(spark, table).collect()}
+    assert stored == {1: ts(4, 1), 2: ts(4, 2), 3: ts(4, 4), 4: ts(5, 2), 5: ts(5, 3)}
+    assert touch_streams.read_touch_table(spark, table).count() == 5
+
+
 def test_csv_rows_with_line_breaks_count_once(spark, tmp_path):
     df = spark.createDataFrame([("first\nsecond", 1), ("plain", 2)], "name string, n int")
     assert write_csv(df, str(tmp_path / "csv")) == 2
