@@ -194,6 +194,25 @@ def test_merge_duplicate_leads(spark, base, tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "merged" / "touchpoints")).count() == len(t)
 
 
+def test_touches_are_joined_with_merged_entries_only(spark, tmp_path, monkeypatch):
+    steps = []
+
+    def watched(df, folder):
+        steps.append(store(df, folder))
+        return steps[-1]
+
+    store = leads.stored
+    monkeypatch.setattr(leads, "stored", watched)
+    contacts = builders.contacts(spark, [{"contact_id": i, "email": f"{i // 2 if i < 4 else i}@x.example",
+                                          "created_date": dt.date(2024, 1, 1)} for i in range(10)])
+    touches = builders.touchpoints(spark, [{"touchpoint_id": i, "contact_id": i, "channel": "Email",
+                                            "touchpoint_timestamp": builders.ts(1, 1)} for i in range(10)])
+    got = leads.merge_duplicate_leads(contacts, builders.opportunities(spark, []), touches, str(tmp_path / "merged"))
+    assert {r["contact_id"]: r["touches"] for r in got.collect()} == {0: 2, 2: 2} | {i: 1 for i in range(4, 10)}
+    maps = [{tuple(r) for r in s.collect()} for s in steps if s.columns == ["contact_id", "surviving_id"]]
+    assert {(1, 0), (3, 2)} in maps
+
+
 def test_monthly_deal_walk(spark, base, tables):
     t = load_tables(spark, base)
     merged, _ = deal_feed.apply_deal_updates(t.opportunities, t.deal_updates)
