@@ -9,9 +9,10 @@ Token ids are kept as little-endian unsigned 32-bit integers in a binary column,
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,36 +39,25 @@ def load_ranks(ranks_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class PieceIds(dict):
-    """The ids of pieces, in bytes; a piece is encoded when first asked for.
+def encoder(ranks: dict[bytes, int], whole: int = 100_000) -> Callable[[str], bytes]:
+    """A function that gives a text's ids, in bytes.
 
-    Starts with the pieces that are one token, and is emptied to those at `limit`, so that memory stays bounded.
+    Texts of up to `whole` characters are split by the ranks' own library. It fails on a million blanks in a row, so
+    longer texts are split before.
     """
+    import tiktoken
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 150_000):
-        import tiktoken
+    @functools.cache
+    def split_by(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-        # Whatever it is given is one piece, as the text has been split already.
-        self.encoding = tiktoken.Encoding("piece", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-        self.single, self.limit = {}, limit
-        for token, rank in ranks.items():
-            try:
-                self.single[token.decode()] = array("I", [rank]).tobytes()
-            except UnicodeDecodeError:
-                pass  # part of a character: never a whole piece
-        super().__init__(self.single)
+    def encode(text: str) -> bytes:
+        if len(text) <= whole:
+            return array("I", split_by(PATTERN).encode_ordinary(text)).tobytes()
+        one_piece = split_by(r"(?s:.+)")
+        return b"".join(array("I", one_piece.encode_ordinary(piece)).tobytes() for piece in SPLIT.findall(text))
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if len(self) > self.limit:
-            self.clear()
-            self.update(self.single)
-        return b"".join(map(self.__getitem__, SPLIT.findall(text)))
+    return encode
 
 
 def chunks_of(text: str, size: int, overlap: int) -> list[str]:
@@ -121,9 +111,9 @@ def encode(docs: DataFrame, ranks_file: str | None = None, id_col: str = "doc_id
 
     @F.pandas_udf("binary")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = PieceIds(shared.value)
+        ids = encoder(shared.value)
         for texts in (batch[at:at + 64] for batch in batches for at in range(0, len(batch), 64)):
-            yield pd.Series([known.encode(text) for text in texts], dtype=object)
+            yield pd.Series([ids(text) for text in texts], dtype=object)
 
     @F.pandas_udf("array<string>")
     def chunks(texts: pd.Series) -> pd.Series:

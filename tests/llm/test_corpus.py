@@ -191,6 +191,15 @@ def test_near_fingerprints_share_a_unit():
             assert any(a & mask == b & mask for mask in masks)
 
 
+def test_texts_split_by_the_library_or_before_have_the_same_ids():
+    rng = random.Random(6)
+    ranks = byte_tokens.load_ranks(byte_tokens.default_ranks())
+    whole, before = byte_tokens.encoder(ranks), byte_tokens.encoder(ranks, whole=0)
+    texts = ["".join(rng.choice("ab é日\x85\u3000\x1c'tsre1٣\n\t .,😀") for _ in range(60)) for _ in range(3000)]
+    assert all(whole(text) == before(text) for text in [*texts, "", " " * 100_000, " \n" * 50_000, "-" * 100_000])
+    assert whole(" " * 1_000_000 + "x") == before(" " * 1_000_000 + "x")
+
+
 def test_packing_keeps_every_token(spark):
     # The fourth text has no blank; the last two rows are repeated.
     texts = [None, "", "  lead", "漢字" * 400, *["w " * n for n in (1, 5, 9, 10, 11, 25, 200)], "one\n two\t"]
